@@ -50,6 +50,18 @@ def replace_keys(existing: DataFrame, changed: DataFrame, key: str) -> DataFrame
     return kept.unionByName(changed.select(*existing.columns))
 
 
+def rank_within(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Number the distinct values of each key 1.. in ascending value order."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(F.col(value).asc_nulls_last())
+    return df.select(key, value).distinct().withColumn(out, F.row_number().over(w).cast("int"))
+
+
+def pending(run: DataFrame, done: DataFrame, key: str) -> DataFrame:
+    """Rows of a run whose key is not yet in the progress output, each key once."""
+    return run.join(done.select(key).distinct(), key, "left_anti").dropDuplicates([key])
+
+
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str],
                 columns: dict[str, str]) -> DataFrame:
     """Keyed column update: ``columns`` maps target column -> source column; targets
