@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,6 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int]]:
     """(name, size) of the files directly in a folder, through the Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -91,7 +97,3 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
         if st.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
             out.append((name, int(st.getLen())))
     return sorted(out)
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)

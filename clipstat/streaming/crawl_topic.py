@@ -13,18 +13,27 @@ from clipstat.operators.select import asc, first_per_key
 from clipstat.session import new_table_dir, path_exists
 from clipstat.sources.tables import CRAWL_RESPONSES, VIEW_SNAPSHOTS, read_table
 
-TOPIC_SCHEMA = "partition int, offset bigint, value string, received_at timestamp"
 HISTORY_KEY = ["video_id", "year", "month", "day"]
 HISTORY_COLUMNS = ["video_id", "video_views", "video_likes", "video_comments", "video_performance",
                    "video_cluster", "year", "month", "day"]
 
 
 def read_topic(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """The crawl-result topic as a stream (rows: partition, offset, value, received_at)."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    """The crawl-result topic as a stream (rows: partition, offset, value, received_at).
+
+    The topic table is a set of Parquet files named ``crawl_responses.parquet``
+    (one file or a folder of parts) under ``base``; the stream takes the batch
+    schema of the table and lists ``base`` with a name filter.
+    """
+    path = f"{base.rstrip('/')}/{CRAWL_RESPONSES}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{base.rstrip('/')}/{CRAWL_RESPONSES}.parquet")
+    from clipstat.session import is_dir
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{CRAWL_RESPONSES}.parquet").parquet(base)
 
 
 def drain(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
