@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clipstat.functions.literals import text_array
 from clipstat.functions.text import HANGUL, blank_tokens, hashtags
 
 ENTITY_TYPE = "array<struct<token:string,label:string,score:double>>"
@@ -69,7 +70,7 @@ def strip_first_particle(tok: Column, particles: Sequence[str]) -> Column:
     two characters remain; the first listed particle wins, not the longest."""
     if not particles:
         return tok
-    plist = F.array(*[F.lit(p) for p in particles])
+    plist = text_array(list(particles))
     first = F.get(F.filter(plist, lambda p: tok.endswith(p)), 0)
     rest = F.length(tok) - F.length(first)
     return F.when(first.isNotNull() & (rest >= 2), tok.substr(F.lit(1), rest)).otherwise(tok)
@@ -78,7 +79,7 @@ def strip_first_particle(tok: Column, particles: Sequence[str]) -> Column:
 def _not_in(tok_upper: Column, terms: Sequence[str]) -> Column:
     if not terms:
         return F.lit(True)
-    return ~F.array_contains(F.array(*[F.lit(t.upper()) for t in terms]), tok_upper)
+    return ~F.array_contains(text_array([t.upper() for t in terms]), tok_upper)
 
 
 def non_digit_len(tok: Column) -> Column:

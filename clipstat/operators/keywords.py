@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipstat.functions.literals import text_array
+
 from clipstat.functions.dates import as_date, slice_date
 from clipstat.functions.tokens import entity_tokens
 from clipstat.operators.select import asc, desc, first_per_key, global_position, mode_by_key
@@ -59,7 +61,7 @@ def keyword_token_ok(token: Column, stopwords: Sequence[str]) -> Column:
     and not a two-character token holding a Latin letter."""
     ok = (F.length(token) >= 2) & ~((F.length(token) == 2) & token.rlike("[A-Za-z]"))
     if stopwords:
-        ok = ok & ~F.array_contains(F.array(*[F.lit(s.upper()) for s in stopwords]), token)
+        ok = ok & ~F.array_contains(text_array([s.upper() for s in stopwords]), token)
     return ok
 
 

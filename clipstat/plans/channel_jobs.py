@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipstat.functions.literals import text_array
+
 from clipstat.functions import text as tx
 from clipstat.functions import tokens as tk
 from clipstat.functions.dates import as_date
@@ -104,7 +106,7 @@ def channel_keyword_table(vm: DataFrame, stop: list[str], particles: list[str],
                                                                 lambda x: F.lower(F.trim(x))))).alias("token"))
     toks = title.unionByName(tags).where((F.col("token") != "") & ~F.col("token").rlike(r"^\p{Nd}+$"))
     if stop:
-        toks = toks.where(~F.array_contains(F.array(*[F.lit(s.upper()) for s in stop]), F.upper(F.col("token"))))
+        toks = toks.where(~F.array_contains(text_array([s.upper() for s in stop]), F.upper(F.col("token"))))
     counts = toks.groupBy("channel_id", "source", "token").agg(F.count(F.lit(1)).alias("cnt"))
     counts = counts.join(totals, "channel_id").where(
         (F.col("cnt") >= min_count) & (F.col("cnt") / F.col("_videos") <= max_share))

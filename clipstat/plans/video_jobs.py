@@ -56,7 +56,8 @@ def index_member_format(spark: SparkSession, base: str) -> DataFrame:
     """Token-index members 'yyyyMMdd:channel:video:cluster' and their decoding."""
     vm = read_table(spark, base, VIDEO_META)
     d = vm.select("video_id", "video_published", "channel_id", "video_cluster").distinct()
-    cluster = F.coalesce(F.format_string("%02d", F.col("video_cluster")), F.lit("None"))
+    cluster = F.when(F.col("video_cluster").isNotNull(), F.format_string("%02d", F.col("video_cluster"))) \
+               .otherwise(F.lit("None"))
     published = F.coalesce(F.date_format("video_published", "yyyyMMdd"), F.lit("None"))
     member = F.concat_ws(":", published, F.coalesce(F.col("channel_id"), F.lit("None")), F.col("video_id"), cluster)
     out = d.select("video_id", member.alias("member"))
