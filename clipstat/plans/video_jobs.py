@@ -11,9 +11,10 @@ from clipstat.functions import text as tx
 from clipstat.functions import tokens as tk
 from clipstat.functions.dates import as_date, prev_week_start, slice_date
 from clipstat.operators.keywords import usable_cluster
-from clipstat.operators.select import asc, desc, first_per_key, top_n_per_group
+from clipstat.operators.select import asc, desc, first_per_key, global_position, top_n_per_group
 from clipstat.operators.snapshots import latest_video_rows, latest_views
 from clipstat.plans import params as P
+from clipstat.session import new_table_dir
 from clipstat.sources.tables import (CATEGORY_RULES, CHANNEL_INFO, VIDEO_META, VIEW_SNAPSHOTS,
                                      read_table, slice_days_present)
 
@@ -189,3 +190,73 @@ def taxonomy_load(spark: SparkSession, base: str) -> DataFrame:
     labels = rules.where(F.col("status") == 2).select(
         "rule_no", F.lit("label").alias("kind"), F.col("minor").alias("keyword"), "major", cluster)
     return kw.unionByName(labels).dropDuplicates(["rule_no", "keyword"])
+
+
+def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.3, probes: int = 4) -> DataFrame:
+    """Within each channel, keep a video when some later video of the channel (by
+    published date, then id) has a title token set with Jaccard below ``threshold``;
+    the channel's last video is never kept.
+
+    Exact, without comparing all pairs of a channel: positions come from a
+    range-partitioned global numbering (no per-channel sort in one task); each
+    video is first compared with the next ``probes`` videos and with the channel's
+    last video, which settles almost every video.  Only videos similar to all of
+    those are checked against the later videos sharing a token with them: a
+    later video sharing no token has Jaccard 0 and keeps the video, so such a
+    video is kept exactly when fewer later videos are similar than there are
+    later videos.
+    """
+    latest = latest_video_rows(read_table(spark, base, VIDEO_META), "video_title",
+                               ["video_id", "channel_id", "video_published", "video_title"])
+    items = latest.select("channel_id", "video_id", "video_published",
+                          F.array_distinct(tx.upper_blank_tokens(F.col("video_title"))).alias("toks"))
+    ranked = global_position(items, [asc("channel_id"), asc("video_published"), asc("video_id")], "g")
+    stage = new_table_dir(spark, "title_positions")
+    ranked.write.parquet(stage)
+    ranked = spark.read.parquet(stage)
+    last = ranked.groupBy("channel_id").agg(F.max("g").alias("last_g"))
+    cand = ranked.join(last, "channel_id").where(F.col("g") < F.col("last_g"))
+
+    def sim_below(a, b):
+        return tx.jaccard(a, b) < threshold
+
+    nxt = ranked.select("channel_id", F.col("toks").alias("jt"),
+                        F.explode(F.sequence(F.col("g") - probes, F.col("g") - 1)).alias("g"))
+    by_next = cand.join(nxt, ["channel_id", "g"]).where(sim_below(F.col("toks"), F.col("jt"))) \
+                  .select("channel_id", "video_id")
+    last_toks = ranked.join(last.withColumnRenamed("last_g", "g"), ["channel_id", "g"]) \
+                      .select("channel_id", F.col("toks").alias("lt"))
+    by_last = cand.join(last_toks, "channel_id").where(sim_below(F.col("toks"), F.col("lt"))) \
+                  .select("channel_id", "video_id")
+    settled = by_next.unionByName(by_last).distinct()
+    open_ = cand.join(settled, ["channel_id", "video_id"], "left_anti")
+    ot = open_.select("channel_id", "g", "last_g", "toks", F.explode("toks").alias("token"))
+    at = ranked.select("channel_id", F.col("g").alias("jg"), F.col("toks").alias("jt"),
+                       F.explode("toks").alias("token"))
+    sharing = (ot.join(at, ["channel_id", "token"]).where(F.col("jg") > F.col("g"))
+               .select("channel_id", "g", "last_g", "toks", "jg", "jt").distinct())
+    similar = (sharing.where(~sim_below(F.col("toks"), F.col("jt")))
+               .groupBy("channel_id", "g", "last_g").agg(F.count(F.lit(1)).alias("similar")))
+    by_count = (open_.join(similar, ["channel_id", "g", "last_g"], "left")
+                .where(F.col("last_g") - F.col("g") > F.coalesce(F.col("similar"), F.lit(0)))
+                .select("channel_id", "video_id"))
+    return settled.unionByName(by_count).distinct()
+
+
+def approx_embedding_neighbours(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Approximate top-``k`` cosine neighbours of every video's text vector (latest row,
+    ties smallest title), by hashed sorted windows (see ``operators.neighbours``)."""
+    from clipstat.operators.neighbours import approx_top_k, unit_vectors
+
+    latest = latest_video_rows(read_table(spark, base, VIDEO_META), "video_title", ["video_id", "text_vec"])
+    latest = latest.where(F.col("text_vec").isNotNull())
+    items = unit_vectors(latest, "video_id", "text_vec")
+    stage = new_table_dir(spark, "text_vectors")
+    items.write.parquet(stage)
+    items = spark.read.parquet(stage)
+    first = items.select(F.size("v").alias("d")).first()
+    if first is None:
+        return spark.createDataFrame([], "video_id string, neighbour_id string, cosine double, position int")
+    out = approx_top_k(items, first["d"], k)
+    return out.select(F.col("id").alias("video_id"), F.col("nb").alias("neighbour_id"), "cosine",
+                      F.col("position").cast("int"))
