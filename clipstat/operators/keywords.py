@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.functions.literals import text_array
@@ -24,31 +24,41 @@ def usable_cluster(col: Column) -> Column:
     return col.isNotNull() & ~col.isin(*EXCLUDED_CLUSTERS)
 
 
-def recent_days(df: DataFrame, anchor, want: int = 7, max_missing: int = 30) -> DataFrame:
+def _walk(present: set, anchor: _dt.date, want: int, max_missing: int) -> list[tuple[_dt.date, int]]:
+    found, missed, out = 0, 0, []
+    day = anchor
+    while found < want and missed <= max_missing:
+        day -= _dt.timedelta(days=1)
+        if day in present:
+            found += 1
+            out.append((day, found))
+        else:
+            missed += 1
+    return out
+
+
+def recent_day_list(df: DataFrame, anchor, want: int = 7, max_missing: int = 30) -> list[_dt.date]:
     """Walk back from ``anchor`` (exclusive) and take the first ``want`` slice days that
     hold rows, giving up once more than ``max_missing`` days were missing in total.
 
     Only the days the walk can reach are looked at, so the scan is pruned to a
-    bounded window of day partitions.  Returns (slice_date, position) with
-    position 1 = newest.
+    bounded window of day partitions; the present days (at most
+    ``want + max_missing + 1`` values) come back as one small aggregate and the
+    walk runs over that list.
     """
     a = as_date(anchor)
     reach = want + max_missing + 1
     days = [a - _dt.timedelta(days=i) for i in range(1, reach + 1)]
-    present = slice_days_present(df.where(slice_in(days)).select("year", "month", "day"))
-    spine = df.sparkSession.createDataFrame([(d,) for d in days], "slice_date date")
-    walk = (spine.join(F.broadcast(present), "slice_date", "left")
-            .withColumn("hit", F.col("rows").isNotNull().cast("int")))
-    w = Window.orderBy(F.col("slice_date").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    walk = (walk.withColumn("found", F.sum("hit").over(w))
-            .withColumn("missed", F.sum(1 - F.col("hit")).over(w)))
-    return (walk.where((F.col("hit") == 1) & (F.col("found") <= want) & (F.col("missed") <= max_missing))
-            .select("slice_date", F.col("found").cast("int").alias("position")))
+    present = {r["slice_date"] for r in
+               slice_days_present(df.where(slice_in(days)).select("year", "month", "day")).collect()}
+    return [d for d, _ in _walk(present, a, want, max_missing)]
 
 
-def recent_day_list(df: DataFrame, anchor, want: int = 7, max_missing: int = 30) -> list[_dt.date]:
-    """The recent slice days as a list (at most ``want`` values) for partition pruning."""
-    return [r["slice_date"] for r in recent_days(df, anchor, want, max_missing).collect()]
+def recent_days(df: DataFrame, anchor, want: int = 7, max_missing: int = 30) -> DataFrame:
+    """The recent slice days as (slice_date, position), position 1 = newest."""
+    days = recent_day_list(df, anchor, want, max_missing)
+    return df.sparkSession.createDataFrame([(d, i + 1) for i, d in enumerate(days)],
+                                           "slice_date date, position int")
 
 
 def token_rows(video_meta: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -54,15 +54,17 @@ def _flip(c: Column, dtype: T.DataType) -> Column:
     return -c
 
 
-def _dtype(df: DataFrame, c: Column) -> T.DataType:
-    return df.select(c.alias("_x")).schema["_x"].dataType
+def _dtype(df: DataFrame, o: By) -> T.DataType:
+    if isinstance(o.col, str) and o.col in df.columns:
+        return df.schema[o.col].dataType
+    return df.select(o.column().alias("_x")).schema["_x"].dataType
 
 
 def _sort_struct(df: DataFrame, order: Sequence[By], use_max: bool) -> Column | None:
     parts = []
     for i, o in enumerate(order):
         c = o.column()
-        dtype = _dtype(df, c)
+        dtype = _dtype(df, o)
         want_reverse = o.desc != use_max
         nulls_last = True if o.nulls_last is None else o.nulls_last
         # With min(): a flag that is false for values sorts them before nulls.
