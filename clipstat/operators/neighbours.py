@@ -1,12 +1,20 @@
 """Approximate cosine nearest neighbours of vector columns at scale.
 
-Random-hyperplane hashing with sorted windows: in each of ``tables`` hash tables an
+Random-hyperplane hashing with sorted blocks: in each of ``tables`` hash tables an
 item gets a ``bits``-bit sign code (its side of random hyperplanes) and a
-projection on a random direction; items are numbered in (code, projection) order
-by a range-partitioned global numbering, and every item is compared exactly with
-the ``window`` items on each side in every table.  The work per item is bounded
-(2 x window x tables comparisons) whatever the data distribution, so a dense
-region never turns into an all-pairs group.
+projection on a random direction.  All (table, item) rows are numbered in
+(table, code, projection) order by a range-partitioned global numbering, and the
+numbering is cut into blocks of ``block`` rows.  Every row joins its own block and
+the one before, so each block holds two runs of consecutive rows (at most
+``2 x block`` rows) and every item meets about ``3 x block`` of its hash-order
+neighbours per table.  Inside a block the exact cosines come from one matrix
+product; one pandas call handles a run of consecutive blocks and keeps each
+item's best ``k`` over them.  A final merge per item takes the best ``k`` of its
+(at most ``2 x tables x k``) candidates.
+
+The work per item is bounded whatever the data distribution, so a dense region
+never turns into an all-pairs group, and vectors are shuffled once (to their
+blocks) rather than once per candidate pair.
 """
 
 from __future__ import annotations
@@ -17,8 +25,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipstat.functions.literals import json_constant
-from clipstat.operators.select import asc, desc, global_position, top_n_per_group
+from clipstat.operators.select import asc, global_position
 from clipstat.session import new_table_dir
 
 
@@ -44,68 +51,108 @@ def _tables(dims: int, tables: int, bits: int, seed: int) -> list[dict]:
     return out
 
 
-def approx_top_k(items: DataFrame, dims: int, k: int = 10, tables: int = 12, window: int = 16,
-                 bits: int | None = None, seed: int = 11, rounds: int = 4,
-                 work: int = 2) -> DataFrame:
+def _block_top(k: int):
+    """Per group of blocks: exact cosines of all rows of each block, then the best
+    ``k`` per item over the group's blocks.
+
+    The returned cosine of a pair is recomputed as one elementwise product and sum
+    of the two vectors, so the same pair met in two blocks carries the same value.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def one_block(ids, vecs):
+        take = min(k, len(ids) - 1)
+        if take <= 0:
+            return None
+        sims = vecs @ vecs.T
+        np.fill_diagonal(sims, -np.inf)
+        # Rows come sorted by id, so a stable sort breaks equal cosines by smaller id.
+        best = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+        rows_i = np.repeat(np.arange(len(ids)), take)
+        rows_j = best.reshape(-1)
+        keep = np.isfinite(sims[rows_i, rows_j])
+        rows_i, rows_j = rows_i[keep], rows_j[keep]
+        cos = np.sum(vecs[rows_i] * vecs[rows_j], axis=1)
+        return pd.DataFrame({"id": ids[rows_i], "nb": ids[rows_j], "cosine": cos})
+
+    def top(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        # An item can sit in one block twice (hash tables meet at block edges);
+        # its copies carry the same vector, so one is kept.
+        rows = pdf.sort_values("id").drop_duplicates(["blk", "id"])
+        for _, blk in rows.groupby("blk", sort=False):
+            got = one_block(blk["id"].to_numpy(), np.stack(blk["v"].to_numpy()).astype(np.float64))
+            if got is not None:
+                parts.append(got)
+        if not parts:
+            return pd.DataFrame({"id": pd.Series([], dtype=object), "nb": pd.Series([], dtype=object),
+                                 "cosine": pd.Series([], dtype="float64")})
+        cand = pd.concat(parts, ignore_index=True).drop_duplicates(["id", "nb"])
+        cand = cand.sort_values(["id", "cosine", "nb"], ascending=[True, False, True])
+        return cand.groupby("id", sort=False).head(k)
+
+    return top
+
+
+def _hash_rows(specs: list[dict]):
+    """Per Arrow batch of items: the (table, code, projection) of every item in every
+    hash table, from one matrix product with all planes and directions."""
+    import numpy as np
+    import pandas as pd
+
+    bits = len(specs[0]["planes"])
+    planes = np.array([p for tab in specs for p in tab["planes"]], dtype=np.float64)
+    dirs = np.array([tab["dir"] for tab in specs], dtype=np.float64)
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vecs = np.stack(pdf["v"].to_numpy()).astype(np.float64)
+            signs = (vecs @ planes.T > 0).reshape(len(pdf), len(specs), bits)
+            codes = signs.astype(np.int64) @ weights
+            proj = vecs @ dirs.T
+            m, t = codes.shape
+            yield pd.DataFrame({
+                "id": np.repeat(pdf["id"].to_numpy(), t),
+                "v": np.repeat(pdf["v"].to_numpy(), t),
+                "t": np.tile(np.arange(t, dtype=np.int32), m),
+                "code": codes.reshape(-1),
+                "proj": proj.reshape(-1)})
+
+    return run
+
+
+def approx_top_k(items: DataFrame, dims: int, k: int = 10, tables: int = 20, block: int = 64,
+                 bits: int | None = None, seed: int = 11, blocks_per_task: int = 16) -> DataFrame:
     """Approximate top-``k`` cosine neighbours of every item.
 
     items  (id, v) unit vectors of length ``dims``
-    The hashed windows give first candidates; each refinement round then looks at
-    the neighbours of neighbours (a working list of ``work`` x ``k`` per item).
-    Returns (id, neighbour, cosine, position) with exact cosines of the returned
-    pairs, positions by cosine desc then neighbour id.
+    Returns (id, nb, cosine, position) with exact cosines of the returned pairs,
+    positions 1..k by cosine desc then neighbour id.
     """
     if bits is None:
         n = items.count()
-        bits = max(1, int(math.log2(max(2.0, n / (2.0 * window)))))
-    spec = json_constant(_tables(dims, tables, bits, seed),
-                         "array<struct<t:int,planes:array<array<double>>,dir:array<double>>>")
-    v = F.col("v")
-
-    def keyed(tab):
-        code = F.aggregate(F.transform(tab["planes"], lambda p, i: F.when(_dot(v, p) > 0, F.pow(F.lit(2.0), i).cast("long"))
-                                       .otherwise(F.lit(0).cast("long"))), F.lit(0).cast("long"), lambda s, x: s + x)
-        return F.struct(tab["t"].alias("t"), code.alias("code"), _dot(v, tab["dir"]).alias("proj"))
-
-    hashed = items.select("id", F.explode(F.transform(spec, keyed)).alias("h")).select(
-        "id", F.col("h.t").alias("t"), F.col("h.code").alias("code"), F.col("h.proj").alias("proj"))
-    numbered = global_position(hashed, [asc("t"), asc("code"), asc("proj"), asc("id")], "g")
+        bits = max(1, int(math.log2(max(2.0, n / (2.0 * block)))))
+    hashed = items.mapInPandas(_hash_rows(_tables(dims, tables, bits, seed)),
+                               "id string, v array<double>, t int, code long, proj double")
+    # Written once: the global numbering reads its input several times (sample,
+    # partition counts, rows), and the hashing should run only once.
     spark = items.sparkSession
-    stage_dir = new_table_dir(spark, "lsh_positions")
-    numbered.write.parquet(stage_dir)
-    numbered = spark.read.parquet(stage_dir)
-    ahead = numbered.select(F.col("id").alias("nb"), "t",
-                            F.explode(F.sequence(F.col("g") - window, F.col("g") - 1)).alias("g"))
-    pairs = numbered.join(ahead, ["t", "g"]).select("id", "nb")
-    pairs = pairs.unionByName(pairs.select(F.col("nb").alias("id"), F.col("id").alias("nb"))) \
-                 .where(F.col("id") != F.col("nb")).distinct()
-    wide = k * work
-    best = _score_top(items, pairs, wide)
-    for _ in range(rounds):
-        best = _refine(items, best, wide)
-    return best.where(F.col("position") <= k)
-
-
-def _score_top(items: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """Exact cosine of candidate pairs, the best ``k`` per item, written out so that
-    each refinement round starts from a short lineage."""
-    vec = items.select(F.col("id").alias("nb"), F.col("v").alias("w"))
-    scored = (pairs.join(items, "id").join(vec, "nb")
-              .select("id", "nb", _dot(F.col("v"), F.col("w")).alias("cosine")))
-    top = top_n_per_group(scored, ["id"], [desc("cosine"), asc("nb")], k)
-    spark = items.sparkSession
-    path = new_table_dir(spark, "neighbour_round")
-    top.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _refine(items: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """One neighbour-of-neighbour round: candidates of an item are its current
-    neighbours, their neighbours (k^2 per item) and the items listing it (reverse
-    edges); the exact best ``k`` of those are kept."""
-    edges = best.select("id", "nb")
-    two_hop = (edges.join(edges.select(F.col("id").alias("nb"), F.col("nb").alias("nb2")), "nb")
-               .select("id", F.col("nb2").alias("nb")))
-    reverse = edges.select(F.col("nb").alias("id"), F.col("id").alias("nb"))
-    cand = edges.unionByName(two_hop).unionByName(reverse).where(F.col("id") != F.col("nb")).distinct()
-    return _score_top(items, cand, k)
+    stage = new_table_dir(spark, "hashed_vectors")
+    hashed.write.parquet(stage)
+    hashed = spark.read.parquet(stage)
+    numbered = global_position(hashed, [asc("t"), asc("code"), asc("proj"), asc("id")], "g")
+    home = F.floor((F.col("g") - 1) / block)
+    blocks = numbered.select("id", "v", F.explode(F.array(home, home + 1)).alias("blk"))
+    # A group holds ``blocks_per_task`` blocks (at most 2 x block x blocks_per_task rows).
+    cand = (blocks.withColumn("grp", F.floor(F.col("blk") / blocks_per_task))
+            .groupBy("grp").applyInPandas(_block_top(k), "id string, nb string, cosine double"))
+    # One bounded list per item: at most 2 x tables x k candidates, merged map-side.
+    merged = cand.groupBy("id").agg(
+        F.array_distinct(F.collect_list(F.struct((-F.col("cosine")).alias("neg"), F.col("nb")))).alias("c"))
+    best = merged.select("id", F.posexplode(F.slice(F.array_sort("c"), 1, k)).alias("p", "e"))
+    return best.select("id", F.col("e.nb").alias("nb"), (-F.col("e.neg")).alias("cosine"),
+                       (F.col("p") + 1).alias("position"))

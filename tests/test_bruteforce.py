@@ -94,3 +94,21 @@ def test_word_vectors_cover_frequent_words_and_cluster_cooccurring_pairs(spark,
             counts[t] = counts.get(t, 0) + 1
     assert set(vecs.word) == {w for w, c in counts.items() if c >= 5}
     assert all(len(v) == 200 for v in vecs.vector)
+
+
+def test_approx_top_k_small_input_is_exact(spark):
+    from clipstat.operators.neighbours import approx_top_k, unit_vectors
+    # Odd rows: two items with the same direction, a zero vector (dropped), and
+    # fewer items than k, so one block holds everything and the answer is exact.
+    rows = [("a", [1.0, 0.0, 0.0]), ("b", [2.0, 0.0, 0.0]), ("c", [0.0, 1.0, 0.0]),
+            ("d", [1.0, 1.0, 0.0]), ("e", [0.0, 0.0, 0.0]), ("f", [0.0, -1.0, 1.0])]
+    df = spark.createDataFrame(rows, "id string, vec array<double>")
+    items = unit_vectors(df, "id", "vec")
+    got = approx_top_k(items, 3, k=10).toPandas()
+    vecs = {i: np.asarray(v) / np.linalg.norm(v) for i, v in rows if any(v)}
+    want = []
+    for i, v in vecs.items():
+        others = sorted(((-float(v @ w), j) for j, w in vecs.items() if j != i))
+        want += [(i, j, -c, p + 1) for p, (c, j) in enumerate(others)]
+    got_rows = sorted((r.id, r.nb, round(r.cosine, 9), r.position) for r in got.itertuples())
+    assert got_rows == sorted((i, j, round(c, 9), p) for i, j, c, p in want)
