@@ -153,3 +153,24 @@ def mode_by_key(df: DataFrame, keys: Sequence[str], value: str, out: str | None
                .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")))
     picked = first_per_key(counted, keys, [desc("_n"), asc(value)], list(keys) + [value])
     return picked.withColumnRenamed(value, out) if out else picked
+
+
+def count_at_most(df: DataFrame, bound: int) -> int | None:
+    """Row count of ``df`` if it is at most ``bound``, else None.
+
+    Reads at most ``bound + 1`` rows, so checking the size of a side before
+    broadcasting it costs no more than the broadcast would.
+    """
+    n = df.limit(bound + 1).count()
+    return n if n <= bound else None
+
+
+def semi_join_if_small(big: DataFrame, keys: DataFrame, on: str, bound: int) -> DataFrame:
+    """``big`` restricted to the ``on`` values of ``keys`` when ``keys`` holds at most
+    ``bound`` distinct values (a broadcast semi join: the big side is not shuffled);
+    otherwise ``big`` unchanged, and the caller's later join does the restriction
+    after its map-side-combined aggregate."""
+    distinct_keys = keys.select(on).distinct()
+    if count_at_most(distinct_keys, bound) is None:
+        return big
+    return big.join(F.broadcast(distinct_keys), on, "left_semi")

@@ -11,6 +11,10 @@ import datetime as _dt
 RUN_DAY = _dt.date(2026, 11, 5)
 LOAD_DAY = RUN_DAY - _dt.timedelta(days=1)
 
+# Largest key set broadcast to restrict a large table before its aggregate
+# (about 30 bytes per video id, so some 60 MB).
+MAX_BROADCAST_KEYS = 2_000_000
+
 # Weekly keyword ranking.
 SLICE_DAYS = 7
 MAX_MISSING_DAYS = 30
