@@ -112,3 +112,12 @@ def test_approx_top_k_small_input_is_exact(spark):
         want += [(i, j, -c, p + 1) for p, (c, j) in enumerate(others)]
     got_rows = sorted((r.id, r.nb, round(r.cosine, 9), r.position) for r in got.itertuples())
     assert got_rows == sorted((i, j, round(c, 9), p) for i, j, c, p in want)
+
+
+def test_embedding_neighbours_chunked_broadcast_is_exact(spark, sf_mid, monkeypatch):
+    from clipstat.plans import params
+    vecs = related_jobs.train_word_vectors(spark, sf_mid)
+    whole = sorted(tuple(r) for r in related_jobs.embedding_neighbours(spark, sf_mid, vectors=vecs).collect())
+    monkeypatch.setattr(params, "MAX_RELATED_RANK", 3)
+    chunked = sorted(tuple(r) for r in related_jobs.embedding_neighbours(spark, sf_mid, vectors=vecs).collect())
+    assert whole and chunked == whole
