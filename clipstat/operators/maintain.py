@@ -190,3 +190,17 @@ def as_text_columns(df: DataFrame, strip: str | None = None) -> DataFrame:
             txt = F.regexp_replace(txt, strip, "")
         out.append(txt.alias(f.name))
     return df.select(*out)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh table under the shared folder and read it back.
+
+    Used where a plan is read several times (a size check, then the main query;
+    the sample, counts and rows of a global numbering): the stored copy is computed
+    once, and it also cuts the lineage, so a lost executor does not recompute the
+    whole plan behind it.
+    """
+    spark = df.sparkSession
+    path = new_table_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -164,13 +164,3 @@ def count_at_most(df: DataFrame, bound: int) -> int | None:
     n = df.limit(bound + 1).count()
     return n if n <= bound else None
 
-
-def semi_join_if_small(big: DataFrame, keys: DataFrame, on: str, bound: int) -> DataFrame:
-    """``big`` restricted to the ``on`` values of ``keys`` when ``keys`` holds at most
-    ``bound`` distinct values (a broadcast semi join: the big side is not shuffled);
-    otherwise ``big`` unchanged, and the caller's later join does the restriction
-    after its map-side-combined aggregate."""
-    distinct_keys = keys.select(on).distinct()
-    if count_at_most(distinct_keys, bound) is None:
-        return big
-    return big.join(F.broadcast(distinct_keys), on, "left_semi")
