@@ -164,3 +164,19 @@ def count_at_most(df: DataFrame, bound: int) -> int | None:
     n = df.limit(bound + 1).count()
     return n if n <= bound else None
 
+
+
+def key_scope(keys: DataFrame, on: str, bound: int):
+    """A function restricting a frame to the ``on`` values of ``keys``.
+
+    When ``keys`` holds at most ``bound`` distinct values (checked) the restriction
+    is a broadcast semi join, so the large frame is filtered where it is read and
+    only its matching rows reach later shuffles.  Beyond the bound it returns the
+    frame unchanged; callers then rely on their own later join with the keys,
+    after map-side-combined aggregates.
+    """
+    distinct_keys = keys.select(on).distinct()
+    if count_at_most(distinct_keys, bound) is None:
+        return lambda df: df
+    small = F.broadcast(distinct_keys)
+    return lambda df: df.join(small, on, "left_semi")
