@@ -180,3 +180,32 @@ def key_scope(keys: DataFrame, on: str, bound: int):
         return lambda df: df
     small = F.broadcast(distinct_keys)
     return lambda df: df.join(small, on, "left_semi")
+
+
+def later_extremes(df: DataFrame, group: str, pos: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Add ``later_max`` / ``later_min``: the max / min of ``value`` over the rows of the
+    same ``group`` with a larger ``pos`` (null for a group's last row).
+
+    ``pos`` must number rows so that each group is one contiguous run (a global
+    numbering).  Rows are range-partitioned by ``pos`` and the range index is stored,
+    so a large group is spread over many partitions; each partition takes running
+    extremes inside its piece of a group, and a small table of per-piece extremes
+    (one row per partition and group) carries the later pieces' extremes back.
+    No group is sorted in a single task.
+    """
+    from clipstat.operators.maintain import stage
+
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    parted = stage(df.repartitionByRange(n, F.col(pos)).withColumn("_pid", F.spark_partition_id()),
+                   "range_pieces")
+    inside = Window.partitionBy("_pid", group).orderBy(F.col(pos).desc()) \
+                   .rowsBetween(Window.unboundedPreceding, -1)
+    local = parted.withColumn("_lmax", F.max(value).over(inside)).withColumn("_lmin", F.min(value).over(inside))
+    pieces = parted.groupBy("_pid", group).agg(F.max(value).alias("_pmax"), F.min(value).alias("_pmin"))
+    later_pieces = Window.partitionBy(group).orderBy(F.col("_pid").desc()) \
+                         .rowsBetween(Window.unboundedPreceding, -1)
+    carry = pieces.select("_pid", group, F.max("_pmax").over(later_pieces).alias("_cmax"),
+                          F.min("_pmin").over(later_pieces).alias("_cmin"))
+    out = local.join(carry, ["_pid", group], "left")
+    return out.select(*df.columns, F.greatest("_lmax", "_cmax").alias("later_max"),
+                      F.least("_lmin", "_cmin").alias("later_min"))

@@ -11,7 +11,8 @@ from clipstat.functions import text as tx
 from clipstat.functions import tokens as tk
 from clipstat.functions.dates import as_date, prev_week_start, slice_date
 from clipstat.operators.keywords import usable_cluster
-from clipstat.operators.select import asc, desc, first_per_key, global_position, top_n_per_group
+from clipstat.operators.select import (asc, desc, first_per_key, global_position, later_extremes,
+                                      top_n_per_group)
 from clipstat.operators.snapshots import latest_video_rows, latest_views
 from clipstat.plans import params as P
 from clipstat.session import new_table_dir
@@ -200,11 +201,13 @@ def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.3
     Exact, without comparing all pairs of a channel: positions come from a
     range-partitioned global numbering (no per-channel sort in one task); each
     video is first compared with the next ``probes`` videos and with the channel's
-    last video, which settles almost every video.  Only videos similar to all of
-    those are checked against the later videos sharing a token with them: a
-    later video sharing no token has Jaccard 0 and keeps the video, so such a
-    video is kept exactly when fewer later videos are similar than there are
-    later videos.
+    last video, which settles almost every video.  Videos similar to all of those
+    are next decided by triangle-inequality bounds of the Jaccard distance through
+    the channel's last video (a run of near-identical titles is dropped here
+    without pair checks).  Only the rest are checked against the later videos
+    sharing a token with them: a later video sharing no token has Jaccard 0 and
+    keeps the video, so such a video is kept exactly when fewer later videos are
+    similar than there are later videos.
     """
     latest = latest_video_rows(read_table(spark, base, VIDEO_META), "video_title",
                                ["video_id", "channel_id", "video_published", "video_title"])
@@ -229,7 +232,25 @@ def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.3
     by_last = cand.join(last_toks, "channel_id").where(sim_below(F.col("toks"), F.col("lt"))) \
                   .select("channel_id", "video_id")
     settled = by_next.unionByName(by_last).distinct()
-    open_ = cand.join(settled, ["channel_id", "video_id"], "left_anti")
+    unsettled = cand.join(settled, ["channel_id", "video_id"], "left_anti")
+    # Jaccard distance d = 1 - J obeys the triangle inequality (with d = 1 for two
+    # empty sets, the largest distance).  With the channel's last video L as pivot
+    # and M / m the max / min of d(L, w) over the later videos w:
+    #   d(v, L) + M <= 1 - threshold   -> every later video is similar: not kept;
+    #   M - d(v, L) > 1 - threshold or d(v, L) - m > 1 - threshold
+    #                                  -> some later video differs: kept.
+    # A margin sends floating-point boundary cases on to the exact check.
+    limit, eps = 1.0 - threshold, 1e-9
+    dist = ranked.join(last_toks, "channel_id").select(
+        "channel_id", "video_id", "g", (F.lit(1.0) - tx.jaccard(F.col("toks"), F.col("lt"))).alias("dl"))
+    bounds = later_extremes(dist, "channel_id", "g", "dl").select("channel_id", "video_id", "dl",
+                                                                  "later_max", "later_min")
+    judged = unsettled.join(bounds, ["channel_id", "video_id"])
+    sure_keep = F.coalesce((F.col("later_max") - F.col("dl") > limit + eps)
+                           | (F.col("dl") - F.col("later_min") > limit + eps), F.lit(False))
+    sure_drop = F.coalesce(F.col("dl") + F.col("later_max") <= limit - eps, F.lit(False))
+    by_bound = judged.where(sure_keep).select("channel_id", "video_id")
+    open_ = judged.where(~sure_keep & ~sure_drop).select(*cand.columns)
     ot = open_.select("channel_id", "g", "last_g", "toks", F.explode("toks").alias("token"))
     at = ranked.select("channel_id", F.col("g").alias("jg"), F.col("toks").alias("jt"),
                        F.explode("toks").alias("token"))
@@ -240,7 +261,7 @@ def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.3
     by_count = (open_.join(similar, ["channel_id", "g", "last_g"], "left")
                 .where(F.col("last_g") - F.col("g") > F.coalesce(F.col("similar"), F.lit(0)))
                 .select("channel_id", "video_id"))
-    return settled.unionByName(by_count).distinct()
+    return settled.unionByName(by_bound).unionByName(by_count).distinct()
 
 
 def approx_embedding_neighbours(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

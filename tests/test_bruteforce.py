@@ -121,3 +121,32 @@ def test_embedding_neighbours_chunked_broadcast_is_exact(spark, sf_mid, monkeypa
     monkeypatch.setattr(params, "MAX_RELATED_RANK", 3)
     chunked = sorted(tuple(r) for r in related_jobs.embedding_neighbours(spark, sf_mid, vectors=vecs).collect())
     assert whole and chunked == whole
+
+
+def test_near_duplicate_titles_random_runs_equal_all_pairs(spark, tmp_path):
+    import random
+    # Made-up titles: long runs of near-identical titles, empty titles, repeats and
+    # a few distinct ones, in channels large enough to span several partitions.
+    rng = random.Random(5)
+    words = ["live", "show", "day", "news", "game", "cat", "song", "ep"]
+    rows = []
+    for c in range(4):
+        base_title = rng.sample(words, 3)
+        for i in range(rng.randint(20, 70)):
+            r = rng.random()
+            if r < 0.6:
+                toks = base_title + ([rng.choice(words)] if rng.random() < 0.5 else [])
+            elif r < 0.75:
+                toks = []
+            else:
+                toks = rng.sample(words, rng.randint(1, 4))
+            rows.append((f"c{c}v{i:03d}", f"UC{c}", " ".join(toks), f"2026-10-{rng.randint(1, 28):02d}"))
+    df = spark.createDataFrame(rows, "video_id string, channel_id string, video_title string, p string")
+    df = df.selectExpr("video_id", "channel_id", "video_title", "to_date(p) AS video_published",
+                       "timestamp'2026-11-01 00:00:00' AS crawled_date")
+    base = str(tmp_path)
+    df.write.parquet(f"{base}/video_meta.parquet")
+    got = {(r[0], r[1]) for r in video_jobs.near_duplicate_titles(spark, base).collect()}
+    want = _all_pairs_keep(sorted(((r[1], r[0], r[3], r[2]) for r in rows),
+                                  key=lambda r: (r[0], r[2], r[1])))
+    assert got == want
