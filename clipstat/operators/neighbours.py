@@ -8,7 +8,7 @@ numbering is cut into blocks of ``block`` rows.  Every row joins its own block a
 the one before, so each block holds two runs of consecutive rows (at most
 ``2 x block`` rows) and every item meets about ``3 x block`` of its hash-order
 neighbours per table.  Inside a block the exact cosines come from one matrix
-product; one pandas call handles a run of consecutive blocks and keeps each
+product; one Arrow call handles a run of consecutive blocks and keeps each
 item's best ``k`` over them.  A final merge per item takes the best ``k`` of its
 (at most ``2 x tables x k``) candidates.
 
@@ -51,46 +51,77 @@ def _tables(dims: int, tables: int, bits: int, seed: int) -> list[dict]:
     return out
 
 
+def _vectors(col, n: int):
+    """An Arrow list<double> column of ``n`` equal-length vectors as an (n, d) array."""
+    import numpy as np
+    import pyarrow as pa
+
+    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+    lengths = arr.value_lengths().to_numpy(zero_copy_only=False)
+    if n and (lengths != lengths[0]).any():
+        raise ValueError("vectors of different lengths cannot be compared by cosine")
+    flat = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(n, -1) if n else flat.reshape(0, 0)
+
+
 def _block_top(k: int):
-    """Per group of blocks: exact cosines of all rows of each block, then the best
-    ``k`` per item over the group's blocks.
+    """Per group of blocks (an Arrow table of id, v, blk): exact cosines of all rows of
+    each block, then the best ``k`` per item over the group's blocks, ties by
+    smaller neighbour id.
 
     The returned cosine of a pair is recomputed as one elementwise product and sum
     of the two vectors, so the same pair met in two blocks carries the same value.
     """
     import numpy as np
-    import pandas as pd
-
-    def one_block(ids, vecs):
-        take = min(k, len(ids) - 1)
-        if take <= 0:
-            return None
-        sims = vecs @ vecs.T
-        np.fill_diagonal(sims, -np.inf)
-        # Rows come sorted by id, so a stable sort breaks equal cosines by smaller id.
-        best = np.argsort(-sims, axis=1, kind="stable")[:, :take]
-        rows_i = np.repeat(np.arange(len(ids)), take)
-        rows_j = best.reshape(-1)
-        keep = np.isfinite(sims[rows_i, rows_j])
-        rows_i, rows_j = rows_i[keep], rows_j[keep]
-        cos = np.sum(vecs[rows_i] * vecs[rows_j], axis=1)
-        return pd.DataFrame({"id": ids[rows_i], "nb": ids[rows_j], "cosine": cos})
-
-    def top(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        # An item can sit in one block twice (hash tables meet at block edges);
-        # its copies carry the same vector, so one is kept.
-        rows = pdf.sort_values("id").drop_duplicates(["blk", "id"])
-        for _, blk in rows.groupby("blk", sort=False):
-            got = one_block(blk["id"].to_numpy(), np.stack(blk["v"].to_numpy()).astype(np.float64))
-            if got is not None:
-                parts.append(got)
-        if not parts:
-            return pd.DataFrame({"id": pd.Series([], dtype=object), "nb": pd.Series([], dtype=object),
-                                 "cosine": pd.Series([], dtype="float64")})
-        cand = pd.concat(parts, ignore_index=True).drop_duplicates(["id", "nb"])
-        cand = cand.sort_values(["id", "cosine", "nb"], ascending=[True, False, True])
-        return cand.groupby("id", sort=False).head(k)
+    import pyarrow as pa
+
+    def top(table: pa.Table) -> pa.Table:
+        n = table.num_rows
+        ids = np.asarray(table.column("id").to_pylist(), dtype=str)
+        vecs = _vectors(table.column("v"), n)
+        blk = table.column("blk").to_numpy()
+        # Rows by block, then id; an item met twice in a block (hash tables meet at
+        # block edges) carries the same vector, so one copy is kept.
+        order = np.lexsort((ids, blk))
+        keep = np.ones(n, dtype=bool)
+        keep[1:] = (blk[order][1:] != blk[order][:-1]) | (ids[order][1:] != ids[order][:-1])
+        order = order[keep]
+        starts = np.flatnonzero(np.r_[True, blk[order][1:] != blk[order][:-1]])
+        ends = np.r_[starts[1:], len(order)]
+        src, dst = [], []
+        for a, b in zip(starts, ends):
+            rows = order[a:b]
+            take = min(k, len(rows) - 1)
+            if take <= 0:
+                continue
+            sims = vecs[rows] @ vecs[rows].T
+            np.fill_diagonal(sims, -np.inf)
+            # Rows are sorted by id, so a stable sort breaks equal cosines by smaller id.
+            best = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+            src.append(np.repeat(rows, take))
+            dst.append(rows[best.reshape(-1)])
+        if not src:
+            return pa.table({"id": pa.array([], pa.string()), "nb": pa.array([], pa.string()),
+                             "cosine": pa.array([], pa.float64())})
+        i, j = np.concatenate(src), np.concatenate(dst)
+        cos = np.sum(vecs[i] * vecs[j], axis=1)
+        a_id, b_id = ids[i], ids[j]
+        # Best k per item over the group: order by (id, cosine desc, neighbour id),
+        # drop repeated (id, neighbour) pairs, keep the first k of each id.
+        o = np.lexsort((b_id, -cos, a_id))
+        a_id, b_id, cos = a_id[o], b_id[o], cos[o]
+        pair_key = np.char.add(np.char.add(a_id, "\x1f"), b_id)
+        _, first = np.unique(pair_key, return_index=True)
+        sel = np.zeros(len(a_id), dtype=bool)
+        sel[first] = True
+        a_id, b_id, cos = a_id[sel], b_id[sel], cos[sel]
+        run_start = np.r_[True, a_id[1:] != a_id[:-1]]
+        run_id = np.cumsum(run_start) - 1
+        rank = np.arange(len(a_id)) - np.flatnonzero(run_start)[run_id]
+        sel = rank < k
+        return pa.table({"id": pa.array(a_id[sel].tolist(), pa.string()),
+                         "nb": pa.array(b_id[sel].tolist(), pa.string()),
+                         "cosine": pa.array(cos[sel], pa.float64())})
 
     return top
 
@@ -99,28 +130,30 @@ def _hash_rows(specs: list[dict]):
     """Per Arrow batch of items: the (table, code, projection) of every item in every
     hash table, from one matrix product with all planes and directions."""
     import numpy as np
-    import pandas as pd
+    import pyarrow as pa
 
     bits = len(specs[0]["planes"])
     planes = np.array([p for tab in specs for p in tab["planes"]], dtype=np.float64)
     dirs = np.array([tab["dir"] for tab in specs], dtype=np.float64)
     weights = (1 << np.arange(bits)).astype(np.int64)
+    tables = len(specs)
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
                 continue
-            vecs = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            signs = (vecs @ planes.T > 0).reshape(len(pdf), len(specs), bits)
-            codes = signs.astype(np.int64) @ weights
-            proj = vecs @ dirs.T
-            m, t = codes.shape
-            yield pd.DataFrame({
-                "id": np.repeat(pdf["id"].to_numpy(), t),
-                "v": np.repeat(pdf["v"].to_numpy(), t),
-                "t": np.tile(np.arange(t, dtype=np.int32), m),
-                "code": codes.reshape(-1),
-                "proj": proj.reshape(-1)})
+            vecs = _vectors(rb.column("v"), n)
+            d = vecs.shape[1]
+            codes = ((vecs @ planes.T > 0).reshape(n, tables, bits).astype(np.int64) @ weights).reshape(-1)
+            proj = (vecs @ dirs.T).reshape(-1)
+            rep = np.repeat(np.arange(n), tables)
+            offsets = pa.array(np.arange(0, n * tables * d + 1, d, dtype=np.int32))
+            v_out = pa.ListArray.from_arrays(offsets, pa.array(np.repeat(vecs, tables, axis=0).reshape(-1)))
+            yield pa.RecordBatch.from_arrays(
+                [rb.column("id").take(pa.array(rep)), v_out,
+                 pa.array(np.tile(np.arange(tables, dtype=np.int32), n)), pa.array(codes), pa.array(proj)],
+                names=["id", "v", "t", "code", "proj"])
 
     return run
 
@@ -136,8 +169,8 @@ def approx_top_k(items: DataFrame, dims: int, k: int = 10, tables: int = 20, blo
     if bits is None:
         n = items.count()
         bits = max(1, int(math.log2(max(2.0, n / (2.0 * block)))))
-    hashed = items.mapInPandas(_hash_rows(_tables(dims, tables, bits, seed)),
-                               "id string, v array<double>, t int, code long, proj double")
+    hashed = items.mapInArrow(_hash_rows(_tables(dims, tables, bits, seed)),
+                              "id string, v array<double>, t int, code long, proj double")
     # Written once: the global numbering reads its input several times (sample,
     # partition counts, rows), and the hashing should run only once.
     spark = items.sparkSession
@@ -149,10 +182,16 @@ def approx_top_k(items: DataFrame, dims: int, k: int = 10, tables: int = 20, blo
     blocks = numbered.select("id", "v", F.explode(F.array(home, home + 1)).alias("blk"))
     # A group holds ``blocks_per_task`` blocks (at most 2 x block x blocks_per_task rows).
     cand = (blocks.withColumn("grp", F.floor(F.col("blk") / blocks_per_task))
-            .groupBy("grp").applyInPandas(_block_top(k), "id string, nb string, cosine double"))
-    # One bounded list per item: at most 2 x tables x k candidates, merged map-side.
+            .groupBy("grp").applyInArrow(_block_top(k), "id string, nb string, cosine double"))
+    # One bounded list per item (at most 2 x tables x k candidates, merged map-side),
+    # sorted by cosine desc then neighbour id; the first k distinct neighbours are
+    # kept (a pair met in two groups is taken once, whatever its last bits).
     merged = cand.groupBy("id").agg(
-        F.array_distinct(F.collect_list(F.struct((-F.col("cosine")).alias("neg"), F.col("nb")))).alias("c"))
-    best = merged.select("id", F.posexplode(F.slice(F.array_sort("c"), 1, k)).alias("p", "e"))
+        F.array_sort(F.collect_list(F.struct((-F.col("cosine")).alias("neg"), F.col("nb")))).alias("c"))
+    empty = F.array().cast("array<struct<neg:double,nb:string>>")
+    firsts = F.aggregate("c", empty, lambda acc, x: F.when(
+        (F.size(acc) < k) & ~F.array_contains(F.transform(acc, lambda e: e["nb"]), x["nb"]),
+        F.concat(acc, F.array(x))).otherwise(acc))
+    best = merged.select("id", F.posexplode(firsts).alias("p", "e"))
     return best.select("id", F.col("e.nb").alias("nb"), (-F.col("e.neg")).alias("cosine"),
                        (F.col("p") + 1).alias("position"))
