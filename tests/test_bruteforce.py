@@ -150,3 +150,23 @@ def test_near_duplicate_titles_random_runs_equal_all_pairs(spark, tmp_path):
     want = _all_pairs_keep(sorted(((r[1], r[0], r[3], r[2]) for r in rows),
                                   key=lambda r: (r[0], r[2], r[1])))
     assert got == want
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_later_extremes_equal_brute_force(spark, parts):
+    import random
+    from clipstat.operators.select import later_extremes
+    rng = random.Random(parts)
+    rows, pos = [], 0
+    for g in range(6):
+        for _ in range(rng.choice([1, 2, 9, 40])):
+            pos += 1
+            rows.append((f"g{g}", pos, None if rng.random() < 0.1 else rng.uniform(-1, 1)))
+    df = spark.createDataFrame(rows, "grp string, pos long, val double")
+    got = {(r.grp, r.pos): (r.later_max, r.later_min)
+           for r in later_extremes(df, "grp", "pos", "val", partitions=parts).collect()}
+    want = {}
+    for g, p, _ in rows:
+        later = [v for g2, p2, v in rows if g2 == g and p2 > p and v is not None]
+        want[(g, p)] = (max(later), min(later)) if later else (None, None)
+    assert got == want
