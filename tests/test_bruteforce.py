@@ -170,3 +170,13 @@ def test_later_extremes_equal_brute_force(spark, parts):
         later = [v for g2, p2, v in rows if g2 == g and p2 > p and v is not None]
         want[(g, p)] = (max(later), min(later)) if later else (None, None)
     assert got == want
+
+
+def test_related_scores_agree_with_and_without_the_broadcast_restriction(spark, sf_mid, monkeypatch):
+    from clipstat.plans import params
+    vbr = sorted(tuple(r) for r in related_jobs.view_based_related(spark, sf_mid).collect())
+    corpus = sorted((r[0], tuple(r[1])) for r in related_jobs.related_training_corpus(spark, sf_mid).collect())
+    # A limit of one id forces the path without the broadcast semi join.
+    monkeypatch.setattr(params, "MAX_BROADCAST_KEYS", 1)
+    assert vbr and sorted(tuple(r) for r in related_jobs.view_based_related(spark, sf_mid).collect()) == vbr
+    assert sorted((r[0], tuple(r[1])) for r in related_jobs.related_training_corpus(spark, sf_mid).collect()) == corpus
