@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.llm import exact_dedup, language_id
+from clipstat.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
 from clipstat.sources.tables import read_table
 
 
@@ -31,3 +31,24 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("_found")).select(
         "doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), F.col("_found.share").alias("score"),
         F.col("_found.languages").alias("languages"), F.col("_found.shares").alias("shares"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by word-pair sets that are at least 80 % similar."""
+    return near_dedup.near_copy_groups(read_table(spark, sf_dir, "documents"), shingle_words=2)
+
+
+def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items."""
+    found = decontaminate.find_passages(read_table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                        read_table(spark, sf_dir, "benchmark"))
+    hit, items = F.size("passages.hit_words").cast("long"), F.col("passages.items")
+    return found.select(
+        "doc_id", "passages.n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(items), ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"), "passages.spans")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4096 tokens."""
+    return packing.pack(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
