@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
+from clipstat.llm import (decontaminate, exact_dedup, html_text, language_id, license_scan, near_dedup, packing, quality,
+                          secret_scan)
 from clipstat.sources.tables import read_table
 
 
@@ -52,3 +53,34 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096 tokens."""
     return packing.pack(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.find_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind and the places of all spans."""
+    found = read_table(spark, sf_dir, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
+    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base = F.filter("found", lambda x: x["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(places(base), 256).alias("base_sha256"),
+                        places(F.col("found")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
+    model = quality.fit_sample(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id"))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.quality(model, F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), into="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
