@@ -5,9 +5,9 @@ distributed hashes on a logarithmic scale, truncated to 16 bits.  Equal bands of
 make two sets candidates; a joint likelihood of the registers and the set sizes rules out
 clear misses; the full sets decide.
 
-Sets are compared with one leader of each bucket rather than with each other.  Only members
-of a bucket that are still in different groups are compared further, so a group of any size
-costs about as many comparisons as it has members and no link between groups is lost.
+Sets are compared with one leader of each bucket rather than with each other.  Where a bucket
+still holds several groups after that, what lies outside the largest one is compared with the
+rest in blocks, so that no link between groups is lost and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -151,46 +151,81 @@ def _groups(docs: DataFrame, sketches: DataFrame, sets: DataFrame, id_col: str,
                               & source["_id"].eqNullSafe(wanted["id"])).select("node", "n", "sketch", "text"),
                   "candidate_texts")
 
-    similar_size = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    labelled = members.withColumn("root", F.col("node"))
-    links = tested = roots = None
-    for attempt in range(1_000):
-        part = F.lit(0) if attempt == 0 else F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(4 ** attempt))
-        own = labelled.withColumn("part", part)
-        leaders = own.groupBy("bucket", "part").agg(F.min(F.struct("node", "n", "root")).alias("first"))
-        pairs = own.join(leaders, ["bucket", "part"]).select(
-            F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"),
-            F.col("n").alias("n_b"), F.col("first.root").alias("root_a"), F.col("root").alias("root_b"))
-        left = _apart(labelled) if attempt else None
-        last = attempt > 0 and (left[0] <= left[1] or not found)
-        if last:
-            other = labelled.select("bucket", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            pairs = labelled.select("bucket", F.col("node").alias("a"), F.col("n").alias("n_a"),
-                                    F.col("root").alias("root_a")).join(other, "bucket").where("a < b")
-        pairs = pairs.where("root_a != root_b").where(similar_size).select("a", "b").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "candidate_pairs")
-        new = stage(_links(pairs, texts, size, percent), "near_links")
-        found = new.count()
-        links = new if links is None else links.unionByName(new)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        if found or roots is None:
-            roots = connected_components(links)
-        if last:
-            return roots
-        labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        labelled = stage(labelled.join(split.select("bucket"), "bucket"), "split_buckets")
-    raise RuntimeError("groups did not settle")
-
-
-def _apart(labelled: DataFrame) -> tuple[int, int]:
-    """Pairs of one bucket that are in different groups, and members of all buckets."""
-    sizes = labelled.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-    pairs = sizes.groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"))
-    total = pairs.agg(F.sum((F.col("all") * F.col("all") - F.col("own")) / 2), F.sum("all")).first()
-    return int(total[0] or 0), int(total[1] or 0)
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("first"))
+    pairs = members.join(leaders, "bucket").select(
+        F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"))
+    pairs = pairs.where(f"a < b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b").distinct()
+    links = stage(_links(pairs, texts, size, percent), "leader_links")
+    roots = connected_components(links)
+
+    rest = _unsettled(members, roots)
+    more = stage(_rest_links(rest, texts, size, percent), "other_links")
+    return connected_components(links.unionByName(more)) if more.head(1) else roots
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node``, ``root`` and ``area`` of the members of buckets that still hold several groups.
+
+    Areas join buckets with common members.  An area of two nodes is settled: one was the other's leader.
+    """
+    rooted = members.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                         F.min("node").alias("first")).where("low < high")
+    open_members = stage(rooted.join(split.select("bucket", "first"), "bucket"), "split_buckets")
+    areas = connected_components(open_members.select(F.col("first").alias("a"), F.col("node").alias("b")))
+    large = areas.groupBy("root").agg(F.count(F.lit(1)).alias("size")).where("size > 2")
+    areas = areas.join(large, "root").select("node", F.col("root").alias("area"))
+    return open_members.select("node", "root").distinct().join(areas, "node")
+
+
+#: Sets and shingles on one side of a block.
+BLOCK_SETS, BLOCK_SHINGLES = 2_000, 1_500_000
+
+
+def _rest_links(rest: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between different groups of one area.
+
+    Everything outside an area's largest group is compared with the whole area in blocks of bounded
+    size; only links leave a block, never pairs.
+    """
+    rest = stage(rest.join(texts.select("node", "n", "text"), "node").dropDuplicates(["node"]), "unsettled_texts")
+    sizes = rest.groupBy("area", "root").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
+    blocks = lambda sets, shingles: F.ceil(F.greatest(sets / BLOCK_SETS, shingles / BLOCK_SHINGLES))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    areas = sizes.groupBy("area").agg(F.max(F.struct("sets", "shingles", "root")).alias("main"),
+                                      F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
+    areas = areas.select("area", F.col("main.root").alias("main"), blocks(F.col("sets"), F.col("shingles")).alias("columns"),
+                         blocks(F.col("sets") - F.col("main.sets"), F.col("shingles") - F.col("main.shingles")).alias("rows"))
+    placed = rest.join(areas, "area").withColumn("code", F.xxhash64("node"))
+    one = placed.select("area", "node", "root", "text", F.lit(False).alias("outside"), F.pmod("code", "columns").alias("column"),
+                        numbers("rows").alias("line"))
+    other = placed.where("root != main").select(
+        "area", "node", "root", "text", F.lit(True).alias("outside"),
+        numbers("columns").alias("column"), F.pmod("code", "rows").alias("line"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_set(x, size) for x in block["text"]]
+        lengths, outside = np.array([len(x) for x in sets]), block["outside"].to_numpy()
+        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.append(0, np.cumsum(lengths))
+        inner = np.flatnonzero(~outside)
+        if not len(inner):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        own = np.concatenate([codes[starts[i]:starts[i + 1]] for i in inner])
+        first = np.append(0, np.cumsum(lengths[inner]))[:-1]
+        node, root = block["node"].to_numpy(), block["root"].to_numpy()
+        present, out = np.zeros(codes.max() + 1, bool), []
+        for i in np.flatnonzero(outside):
+            mine = codes[starts[i]:starts[i + 1]]
+            present[mine] = True
+            both = np.add.reduceat(present[own], first, dtype=np.int64)
+            present[mine] = False
+            linked = (100 * both >= percent * (lengths[inner] + lengths[i] - both)) & (root[inner] != root[i])
+            for group in np.unique(root[inner][linked]):  # one link to each group joins it
+                out.append((node[i], node[inner][linked & (root[inner] == group)][0]))
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return one.unionByName(other).groupBy("area", "column", "line").applyInPandas(compare, "a long, b long")
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
