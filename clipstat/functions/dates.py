@@ -16,6 +16,11 @@ def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
+def midnight(day) -> Column:
+    """Start of a day in the session's time zone (a datetime literal would follow the driver's)."""
+    return F.lit(f"{as_date(day).isoformat()} 00:00:00").cast("timestamp")
+
+
 def slice_date(year: Column, month: Column, day: Column) -> Column:
     """Calendar date of a (year, month, day) triple; null when the date does not exist
     (2026-11-31, 2026-02-29) or a part is null.  ``make_date`` would raise under ANSI."""

@@ -9,13 +9,14 @@ place, and a failed write never leaves a half-written table under the live name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.operators.select import By, first_per_key
-from clipstat.session import new_table_dir, path_exists
+from clipstat.session import move, new_table_dir, path_exists
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[By]) -> DataFrame:
@@ -41,7 +42,7 @@ def upsert(existing: DataFrame, new: DataFrame, keys: Sequence[str],
     """
     fresh = dedupe(new, keys, order) if order else new
     kept = existing.join(fresh.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(fresh.select(*existing.columns))
+    return kept.select(*existing.columns).unionByName(fresh.select(*existing.columns))
 
 
 def replace_keys(existing: DataFrame, changed: DataFrame, key: str) -> DataFrame:
@@ -119,11 +120,6 @@ def materialize_partitioned(spark: SparkSession, df: DataFrame, name: str,
     return path
 
 
-def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
 def split_by_cut(df: DataFrame, date_col: Column, cut) -> tuple[DataFrame, DataFrame]:
     """(older, rest): rows with ``date_col`` strictly before ``cut`` and all others
     (null dates included), so that the two parts always cover the input."""
@@ -142,36 +138,52 @@ def cold_tier(spark: SparkSession, hot: DataFrame, cold_path: str, hot_path: str
     older, rest = split_by_cut(hot, date_col, cut)
     if path_exists(spark, cold_path):
         current = spark.read.parquet(cold_path)
-        add = older.join(current.select(*row_id), list(row_id), "left_anti")
-        stage = new_table_dir(spark, "cold-stage")
-        current.unionByName(add).write.parquet(stage)
-        new_cold = spark.read.parquet(stage)
+        add = older.join(current.select(*row_id).distinct(), _same(older, current, row_id), "left_anti")
+        new_cold = put_table(current.unionByName(add), cold_path)
     else:
-        older.write.parquet(cold_path)
-        new_cold = spark.read.parquet(cold_path)
-    rest.write.mode("overwrite").parquet(hot_path)
-    return new_cold, spark.read.parquet(hot_path)
+        new_cold = put_table(older, cold_path)
+    return new_cold, put_table(rest, hot_path)
 
 
-def backup_copy(spark: SparkSession, source: DataFrame, backup_path: str) -> DataFrame:
-    """Full copy of a table to its backup: written to a fresh folder first, then the
-    backup name is pointed at it, so a failed run never leaves a partial backup.
+def _same(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> Column:
+    """Null-safe equality of the columns of two frames."""
+    out = F.lit(True)
+    for c in columns:
+        out = out & a[c].eqNullSafe(b[c])
+    return out
+
 
-    Returns the backup as read back.  The first run (no backup yet) creates it.
+def put_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``df`` the table at ``path``, which it may read from, and read it back.
+
+    The new version is written beside the old one and takes its name when it is
+    complete.  The old version is moved to the shared folder, not deleted: a run
+    stopped between the two moves leaves both versions whole.
     """
-    stage = new_table_dir(spark, "backup-stage")
-    source.write.parquet(stage)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst = jvm.org.apache.hadoop.fs.Path(backup_path)
-    fs = dst.getFileSystem(conf)
-    if fs.exists(dst):
-        old = jvm.org.apache.hadoop.fs.Path(new_table_dir(spark, "backup-old"))
-        fs.mkdirs(old.getParent())
-        fs.rename(dst, old)
-    fs.mkdirs(dst.getParent())
-    fs.rename(jvm.org.apache.hadoop.fs.Path(stage), dst)
-    return spark.read.parquet(backup_path)
+    spark = df.sparkSession
+    fresh = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    write_table(df, fresh, partition_by)
+    set_aside(spark, path)
+    move(spark, fresh, path)
+    return spark.read.parquet(path)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Move a table or one of its partitions, if it exists, to the shared folder."""
+    if path_exists(spark, path):
+        move(spark, path, new_table_dir(spark, "replaced"))
+
+
+def drop_slices(spark: SparkSession, path: str, days: Sequence[tuple[int, int, int]]) -> None:
+    """Take single (year, month, day) partitions out of a table; the others stay untouched."""
+    for year, month, day in days:
+        set_aside(spark, f"{path.rstrip('/')}/year={year}/month={month}/day={day}")
+
+
+def backup_copy(spark: SparkSession, source: DataFrame, backup_path: str) -> DataFrame:
+    """Full copy of a table to its backup, created or replaced; a failed run never leaves
+    a partial backup."""
+    return put_table(source, backup_path)
 
 
 def as_text_columns(df: DataFrame, strip: str | None = None) -> DataFrame:

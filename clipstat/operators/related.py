@@ -64,4 +64,4 @@ def publish_rows(scores: DataFrame, clusters: DataFrame, update_date) -> DataFra
     rows = rows.where(F.col("rel_words") != "")
     return (rows.join(clusters, "keyword", "left")
             .select("keyword", "rel_words", "scores", F.coalesce("cluster", F.lit("None")).alias("cluster"),
-                    F.lit(update_date).cast("timestamp").alias("update_date")))
+                    F.lit(str(update_date)).cast("timestamp").alias("update_date")))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from clipstat.session import new_table_dir
 from pyspark.sql import types as T
 
 
@@ -127,14 +129,18 @@ def global_position(df: DataFrame, order: Sequence[By], position: str = "positio
 
     Rows are range-partitioned and sorted by the order; each row's index inside its
     partition comes from ``monotonically_increasing_id`` (partition id in the upper
-    bits), and a per-partition count table (one row per partition) gives the
-    offsets, which a broadcast join adds back.
+    bits).  The rows are stored with these numbers once, because a second evaluation
+    would sample other range boundaries; a per-partition count table (one row per
+    partition) gives the offsets, which a broadcast join adds back.
     """
     cols = df.columns
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = (df.repartitionByRange(n, *order_columns(order))
                .sortWithinPartitions(*order_columns(order))
                .withColumn("_mid", F.monotonically_increasing_id()))
+    path = new_table_dir(df.sparkSession, "numbered")
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.parquet(path)
     ordered = ordered.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
                      .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -144,7 +150,7 @@ def global_position(df: DataFrame, order: Sequence[By], position: str = "positio
         .alias("_off"))
     out = ordered.join(F.broadcast(offsets), "_pid", "left")
     return out.select(*cols, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1)
-                      .cast("int").alias(position))
+                      .alias(position))
 
 
 def mode_by_key(df: DataFrame, keys: Sequence[str], value: str, out: str | None = None) -> DataFrame:

@@ -13,9 +13,10 @@ from clipstat.functions import text as tx
 from clipstat.functions import tokens as tk
 from clipstat.functions.dates import as_date
 from clipstat.operators import maintain as mt
+from clipstat.operators.maintain import stage
 from clipstat.operators.select import asc, desc, first_per_key, top_n_per_group
 from clipstat.plans import params as P
-from clipstat.session import new_table_dir
+from clipstat.session import new_table_dir, path_exists
 from clipstat.sources.tables import (CHANNEL_INFO, CHANNEL_STATS, KEYWORD_STOP, PARTICLE, VIDEO_META,
                                      VIEW_SNAPSHOTS, WORD_LISTS, ordered_terms, read_table)
 from clipstat.plans.video_jobs import _latest_cluster_rows
@@ -42,8 +43,7 @@ def channel_average_views(spark: SparkSession, base: str, day=P.LOAD_DAY, table_
     known = (read_table(spark, base, CHANNEL_INFO).select("channel_id")
              .unionByName(_day(read_table(spark, base, CHANNEL_STATS), prev).select("channel_id"))
              .distinct())
-    everyone = known.unionByName(avg.select("channel_id")).distinct()
-    out = (everyone.join(avg, "channel_id", "left")
+    out = (known.join(avg, "channel_id", "left")
            .select("channel_id", F.coalesce("channel_average_views", F.lit(0.0)).cast("double")
                    .alias("channel_average_views"),
                    F.lit(d.year).alias("year"), F.lit(d.month).alias("month"), F.lit(d.day).alias("day")))
@@ -63,6 +63,11 @@ def channel_cluster_ranks(vm: DataFrame, top: int = 10) -> DataFrame:
     return top_n_per_group(counts, ["channel_id"], [desc("video_count"), asc("channel_cluster")], top, "prime_seq")
 
 
+def _channels(spark: SparkSession, base: str, channel_path: str) -> DataFrame:
+    """The maintained channel table, or the raw one before the first run."""
+    return spark.read.parquet(channel_path) if path_exists(spark, channel_path) else read_table(spark, base, CHANNEL_INFO)
+
+
 def channel_cluster_update(spark: SparkSession, base: str, map_path: str | None = None,
                            channel_path: str | None = None) -> DataFrame:
     """Cluster map per channel (ten most frequent clusters with rank) and the
@@ -72,13 +77,14 @@ def channel_cluster_update(spark: SparkSession, base: str, map_path: str | None
     ranks = channel_cluster_ranks(vm).select(
         "channel_id", F.col("channel_cluster").cast("int"), F.col("prime_seq").cast("int"), "video_count")
     map_path = map_path or new_table_dir(spark, "channel_cluster_map")
-    ranks.write.parquet(map_path)
-    stored = spark.read.parquet(map_path)
-    info = read_table(spark, base, CHANNEL_INFO)
+    current = spark.read.parquet(map_path) if path_exists(spark, map_path) else None
+    stored = mt.put_table(ranks if current is None else mt.replace_keys(current, stage(ranks, "cluster_ranks"), "channel_id"),
+                          map_path)
+    channel_path = channel_path or new_table_dir(spark, "channel_info")
+    info = _channels(spark, base, channel_path)
     prime = stored.where(F.col("prime_seq") == 1).select("channel_id", "channel_cluster")
     updated = mt.update_from(info, prime, ["channel_id"], {"channel_cluster": "channel_cluster"})
-    channel_path = channel_path or new_table_dir(spark, "channel_info")
-    updated.write.parquet(channel_path)
+    mt.put_table(updated, channel_path)
     return stored.select("channel_id", "channel_cluster", "prime_seq", "video_count")
 
 
@@ -128,9 +134,7 @@ def channel_keywords(spark: SparkSession, base: str, as_of=P.RUN_DAY, days: int
     stop, particles = ordered_terms(words, KEYWORD_STOP), ordered_terms(words, PARTICLE)
     vm = read_table(spark, base, VIDEO_META)
     table = channel_keyword_table(vm, stop, particles, as_of, days, videos, n)
-    stage = new_table_dir(spark, "channel_keywords")
-    table.write.parquet(stage)
-    table = spark.read.parquet(stage)
+    table = stage(table, "channel_keywords")
     joined = table.groupBy("channel_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("source") == "title",
                                                                     F.struct("position", "keyword")))),
@@ -138,7 +142,8 @@ def channel_keywords(spark: SparkSession, base: str, as_of=P.RUN_DAY, days: int
         F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("source") == "tag",
                                                                     F.struct("position", "keyword")))),
                                  lambda x: x["keyword"]), ", ").alias("tg"))
-    info = read_table(spark, base, CHANNEL_INFO)
+    channel_path = channel_path or new_table_dir(spark, "channel_info")
+    info = _channels(spark, base, channel_path)
     updated = mt.update_from(info, joined, ["channel_id"], {"mainly_used_keywords": "kw", "mainly_used_tags": "tg"})
-    updated.write.parquet(channel_path or new_table_dir(spark, "channel_info"))
+    mt.put_table(updated, channel_path)
     return table

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.functions import messages as msg
-from clipstat.functions.dates import as_date, slice_date
+from clipstat.functions.dates import as_date, midnight, slice_date
 from clipstat.functions.text import CONTROL_CLASS
 from clipstat.operators import maintain as mt
 from clipstat.operators.select import asc, desc, first_per_key
@@ -88,7 +88,7 @@ def cold_tiering(spark: SparkSession, base: str, as_of=P.RUN_DAY, days: int = P.
     cut = as_date(as_of) - _dt.timedelta(days=days)
     hot = spark.read.parquet(hot_path)
     sd = slice_date(F.col("year"), F.col("month"), F.col("day"))
-    cold, hot_after = mt.cold_tier(spark, hot, cold_path, new_table_dir(spark, "history_hot"), sd, cut, cols)
+    cold, hot_after = mt.cold_tier(spark, hot, cold_path, hot_path, sd, cut, cols)
     return (cold.select(*cols, F.lit("cold").alias("tier"))
             .unionByName(hot_after.select(*cols, F.lit("hot").alias("tier"))))
 
@@ -97,15 +97,20 @@ def retention_purge(spark: SparkSession, base: str, as_of=P.RUN_DAY, keep_days:
                     table_path: str | None = None) -> DataFrame:
     """Daily video table without slices older than the retention window.
 
-    The retained rows are written as a new version of the table (no partition is
-    deleted in place); the result lists the remaining slice dates and row counts.
+    Expired day partitions are taken out of the table; the others stay untouched.  Where
+    there is no table yet it starts from the raw slices.  The result lists the remaining
+    slice dates and row counts.
     """
-    vm = read_table(spark, base, VIDEO_META)
     cut = as_date(as_of) - _dt.timedelta(days=keep_days)
     sd = slice_date(F.col("year"), F.col("month"), F.col("day"))
-    _, kept = mt.split_by_cut(vm, sd, cut)
     table_path = table_path or new_table_dir(spark, "video_meta_retained")
-    kept.write.partitionBy("year", "month", "day").parquet(table_path)
+    stored = _existing(spark, table_path)
+    if stored is None:
+        _, kept = mt.split_by_cut(read_table(spark, base, VIDEO_META), sd, cut)
+        mt.put_table(kept, table_path, ["year", "month", "day"])
+    else:
+        expired = stored.select("year", "month", "day").distinct().where(sd < F.lit(cut)).collect()
+        mt.drop_slices(spark, table_path, [tuple(r) for r in expired])
     stored = spark.read.parquet(table_path)
     return (stored.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
             .select(slice_date(F.col("year"), F.col("month"), F.col("day")).alias("slice_date"), "rows")
@@ -125,8 +130,7 @@ def keyed_upsert(spark: SparkSession, base: str, since=_dt.date(2026, 10, 20)) -
     each channel crawled since ``since``: new rows win."""
     info = read_table(spark, base, CHANNEL_INFO).select("channel_id", "channel_name", "crawled_date")
     target = first_per_key(info, ["channel_id"], [asc("crawled_date"), asc("channel_name")])
-    s = as_date(since)
-    recent = info.where(F.col("crawled_date") >= F.lit(_dt.datetime(s.year, s.month, s.day)))
+    recent = info.where(F.col("crawled_date") >= midnight(since))
     new = first_per_key(recent, ["channel_id"], [desc("crawled_date"), desc("channel_name")])
     return mt.upsert(target, new, ["channel_id"])
 
@@ -149,12 +153,10 @@ def mirror_daily_window(spark: SparkSession, base: str, as_of=P.RUN_DAY, days_ba
     text = mt.as_text_columns(picked.select(*cols), CONTROL_CLASS)
     mirror_path = mirror_path or new_table_dir(spark, "channel_history_mirror")
     current = _existing(spark, mirror_path)
-    new_version = mt.upsert(current, text, key) if current is not None else text
-    stage = new_table_dir(spark, "mirror_stage")
-    new_version.write.parquet(stage)
-    out = spark.read.parquet(stage)
+    out = mt.put_table(mt.upsert(current, text, key) if current is not None else text, mirror_path)
     audit_path = audit_path or new_table_dir(spark, "mirror_log")
-    source_n, target_n = src.count(), out.count()
+    copied = out.join(text.select(*key), key, "left_semi")
+    source_n, target_n = picked.count(), copied.count()
     audit = spark.createDataFrame(
         [(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), CHANNEL_STATS, mirror_path, target_n,
           source_n, target_n, source_n == target_n)],
@@ -170,6 +172,7 @@ def json_export_chunks(spark: SparkSession, base: str, records_per_file: int = P
     records into a fresh target folder; returns each file with its record count."""
     target = target or new_table_dir(spark, "history_export")
     snaps = read_table(spark, base, VIEW_SNAPSHOTS)
+    mt.set_aside(spark, target)
     (snaps.write.option("maxRecordsPerFile", records_per_file)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss").json(target))
     lines = spark.read.text(target).select(F.col("_metadata.file_name").alias("file"))
@@ -189,7 +192,7 @@ def crawl_extract(spark: SparkSession, base: str, as_of=P.RUN_DAY, window_days:
                            [desc("crawled_date"), asc("channel_id")], ["video_id", "channel_id", "video_cluster"])
     invalid = read_table(spark, base, INVALID_VIDEOS).select("video_id")
     req = read_table(spark, base, CRAWL_REQUESTS)
-    blocked = req.where(~((F.col("is_keep_crawling") == 1) & ~F.coalesce(F.col("is_bad_video") == 1, F.lit(False))))
+    blocked = req.where(~(F.coalesce(F.col("is_keep_crawling") == 1, F.lit(False)) & ~F.coalesce(F.col("is_bad_video") == 1, F.lit(False))))
     out = (latest.join(invalid, "video_id", "left_anti")
            .join(blocked.select("video_id"), "video_id", "left_anti"))
     topic_path = topic_path or new_table_dir(spark, "crawl_topic")
@@ -218,15 +221,15 @@ def publish_with_markers(spark: SparkSession, rows: DataFrame, topic_path: str,
 def crawl_flag_update(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
     """Crawl flags updated from crawl results: fetched videos need no crawl, videos
     reported gone become bad.  The request table is rewritten as a new version."""
-    req = read_table(spark, base, CRAWL_REQUESTS)
+    table_path = table_path or new_table_dir(spark, "crawl_requests")
+    req = _existing(spark, table_path)
+    req = read_table(spark, base, CRAWL_REQUESTS) if req is None else req
     res = msg.results(read_table(spark, base, CRAWL_RESPONSES))
     vid = F.col("m.data.video_id").alias("video_id")
     ok = res.where(F.col("m.code") == 200).select(vid)
     gone = res.where(F.col("m.code") == 404).select(vid)
     out = mt.set_flags(req, "video_id", {"is_need_crawling": (ok, 0), "is_bad_video": (gone, 1)})
-    table_path = table_path or new_table_dir(spark, "crawl_requests")
-    out.write.parquet(table_path)
-    return spark.read.parquet(table_path)
+    return mt.put_table(out, table_path)
 
 
 def channel_list_refresh(spark: SparkSession, base: str, day=P.LOAD_DAY, list_path: str | None = None,
@@ -237,12 +240,12 @@ def channel_list_refresh(spark: SparkSession, base: str, day=P.LOAD_DAY, list_pa
     info = read_table(spark, base, CHANNEL_INFO)
     d = as_date(day)
     rows = info.select("channel_id", F.col("channel_link").alias("channel_url"), "channel_name", "crawled_date")
-    rows = rows.withColumn("is_new", F.to_date("crawled_date") == F.lit(d))
     list_path = list_path or new_table_dir(spark, "channel_list")
     existing = _existing(spark, list_path)
     add = mt.insert_ignore(existing, rows, ["channel_id"], [asc("crawled_date"), asc("channel_name")])
     add.write.mode("append").parquet(list_path)
-    stored = spark.read.parquet(list_path)
+    stored = spark.read.parquet(list_path) \
+        .withColumn("is_new", F.coalesce(F.to_date("crawled_date") == F.lit(d), F.lit(False)))
     crawl_path = crawl_path or new_table_dir(spark, "new_channels")
-    stored.where(F.col("is_new")).select("channel_id", "channel_url").write.parquet(crawl_path)
+    mt.put_table(stored.where(F.col("is_new")).select("channel_id", "channel_url"), crawl_path)
     return stored.select("channel_id", "channel_url", "channel_name", "crawled_date", "is_new")

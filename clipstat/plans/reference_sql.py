@@ -145,7 +145,7 @@ latest AS (SELECT video_id, channel_id, video_cluster FROM (
 SELECT l.* FROM latest l
 WHERE l.video_id NOT IN (SELECT video_id FROM invalid_videos)
   AND NOT EXISTS (SELECT 1 FROM crawl_requests r WHERE r.video_id = l.video_id
-                  AND NOT (r.is_keep_crawling = 1 AND coalesce(r.is_bad_video, 0) <> 1))
+                  AND NOT (coalesce(r.is_keep_crawling, 0) = 1 AND coalesce(r.is_bad_video, 0) <> 1))
 """
 
 CHANNEL_AVERAGE_VIEWS = """

@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     root = _checkpoint_root(spark)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clipstat-")
         spark.sparkContext.setCheckpointDir(root)
     else:
@@ -61,12 +63,14 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/clipstat/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system; raises if that fails."""
+    jvm = spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
