@@ -9,7 +9,6 @@ packed best-fit, longest first.  Spark then hands the planned places to the piec
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
 
@@ -36,15 +35,20 @@ class WordIds(dict):
         self.encode = Tokenizer.from_file(path).encode
 
     def __missing__(self, part: str) -> bytes:
-        value = np.array(self.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) > 500_000:
+            self.clear()
+        if len(part) > 1 and part[-1] in ",." and part[-2].isalpha():  # letters end before punctuation
+            value = self[part[:-1]] + self[part[-1]]
+        elif "A" <= part[:1] <= "Z" and part[1:2].isalpha():  # the tokenizer ignores case
+            value = self[part[0].lower() + part[1:]]
+        else:
+            value = np.array(self.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         if len(part) <= 64:
-            if len(self) > 500_000:
-                self.clear()
             self[part] = value
         return value
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, re.split("[ \n]+", text))) if text else b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
 
 
 class Plan:
@@ -126,7 +130,7 @@ class Plan:
 def token_pieces(docs: DataFrame, text_col: str, tokenizer: str, capacity: int, end_id: int,
                  with_ids: bool) -> DataFrame:
     """``docs`` without its text, one row per piece: ``piece``, ``start``, ``length``, ``ids_crc32`` and,
-    if asked for, ``ids``."""
+    if asked for, ``ids`` as little-endian 32-bit integers."""
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(text: str | None) -> list[tuple]:
@@ -134,11 +138,11 @@ def token_pieces(docs: DataFrame, text_col: str, tokenizer: str, capacity: int,
             _ids[tokenizer] = WordIds(tokenizer)
         data = _ids[tokenizer].of(text) + end
         parts = [data[k:k + 4 * capacity] for k in range(0, len(data), 4 * capacity)]
-        return [(k * capacity, len(x) // 4, zlib.crc32(x)) + ((np.frombuffer(x, "<i4"),) if with_ids else ())
+        return [(k * capacity, len(x) // 4, zlib.crc32(x)) + ((x,) if with_ids else ())
                 for k, x in enumerate(parts)]
 
     fields = ["start", "length", "ids_crc32"] + ["ids"] * with_ids
-    kind = "start:long,length:long,ids_crc32:long" + ",ids:array<int>" * with_ids
+    kind = "start:long,length:long,ids_crc32:long" + ",ids:binary" * with_ids
 
     @F.pandas_udf(f"array<struct<{kind}>>")
     def pieces(texts: pd.Series) -> pd.Series:
@@ -155,7 +159,8 @@ def pack(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None,
 
     Every document's ids are followed by ``end_id``; null and empty texts are that id alone.  Only
     documents longer than ``capacity`` are cut.  The other columns of ``docs`` stay; they must not be
-    called like the new ones.  ``tokenizer`` is the path of a tokenizer file that drops white space
+    called like the new ones.  ``with_ids`` adds the token ids of each piece (``ids``, little-endian 32-bit
+    integers).  ``tokenizer`` is the path of a tokenizer file that drops white space
     (default: ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``), the same on all machines.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -65,10 +65,10 @@ def test_ids_round_trip(spark):
     want = sorted((encode(t or "", add_special_tokens=False).ids + [1] for t in texts))
     whole, rows = defaultdict(list), defaultdict(list)
     for r in out:
-        assert r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        assert 4 * r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(r.ids)
         rows[r.sequence_id].append((r.offset, r.length))
         if r.doc_id > 1:
-            whole[r.doc_id].append((r.piece, r.start, r.ids))
+            whole[r.doc_id].append((r.piece, r.start, np.frombuffer(r.ids, "<u4").tolist()))
     for v in rows.values():
         assert [a for a, _ in sorted(v)] == np.cumsum([0] + [n for _, n in sorted(v)])[:-1].tolist()
     for parts in whole.values():
