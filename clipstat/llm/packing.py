@@ -9,6 +9,7 @@ packed best-fit, longest first.  Spark then hands the planned places to the piec
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -22,33 +23,54 @@ from clipstat.operators.maintain import stage
 _ids: dict[str, "WordIds"] = {}
 
 
+# Latin letters whose lower case is one letter too.
+LATIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
+
+
+def byte_characters() -> dict[int, int]:
+    """The characters by which a byte-level vocabulary writes bytes: printable ones stand for themselves,
+    the others are numbered from 256."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255) or b == 173]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class WordIds(dict):
-    """Little-endian 32-bit ids of the parts of a text between blanks and line ends.
+    """Little-endian 32-bit ids of the parts of a text between white space, as UTF-8.
 
     The tokenizer drops white space and never joins what stands on either side of it, so the ids
-    of a text are the ids of its parts.
+    of a text are the ids of its parts.  It ignores case and keeps letters apart from all else; a word
+    of Latin letters therefore needs its merges only.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.merge, self.characters = tokenizer.encode, tokenizer.model.tokenize, byte_characters()
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, part: bytes) -> bytes:
         if len(self) > 500_000:
             self.clear()
-        if len(part) > 1 and part[-1] in ",." and part[-2].isalpha():  # letters end before punctuation
-            value = self[part[:-1]] + self[part[-1]]
-        elif "A" <= part[:1] <= "Z" and part[1:2].isalpha():  # the tokenizer ignores case
-            value = self[part[0].lower() + part[1:]]
+        text = part.decode()
+        word = LATIN.match(text)
+        rest = text[word.end():] if word else text
+        if not rest:
+            shown = text.lower().encode().decode("latin-1").translate(self.characters)
+            value = np.array([t.id for t in self.merge(shown)], "<u4").tobytes()
+        elif word and rest[0].isascii():
+            size = len(part) - len(rest.encode())
+            value = self[part[:size]] + self[part[size:]]
         else:
-            value = np.array(self.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            value = np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(part) <= 64:
             self[part] = value
         return value
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+        data = (text or "").encode()
+        if b"<|" not in data:  # special tokens are in lower case
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 class Plan:

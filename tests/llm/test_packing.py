@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from clipstat.llm.packing import Plan, pack
+from clipstat.llm.packing import Plan, WordIds, pack
 
 
 def sequences(plan):
@@ -55,6 +55,14 @@ def test_large_counts_need_a_short_plan():
     assert plan.sequences <= 1.01 * total / 4096 and len(plan.rows) < 100_000
 
 
+def test_ids_of_parts_are_those_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, ids = Tokenizer.from_file(path).encode, WordIds(path)
+    for text in ["a<|endoftext|>b <|ENDOFTEXT|> B", "e\u0301x \u00e9. \u00c9. \u0130stanbul \u0149x \u00aa\u00b2 x\u00b2", "don't DON'T it's-s 's'll",
+                 "a\u00a0b\u2003c\x1cd\x85e\x0bf\r\ng", "\u01c4 \u00df \u1e9e \u017f a_b x1.5,7 $$$ \ud55c\uad6d\uc5b4 \u00f7a\u00d7b", "q\u0301, a\u0327b\u0301. \u03a3\u0391\u03a3"]:
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == encode(text, add_special_tokens=False).ids
+
+
 def test_ids_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Hello  World's\n\nend", None, "", " ", "x" * 5000, "ÉÀ 12345 I'll\t<|endoftext|> ñ   ΣΑΣ é",
