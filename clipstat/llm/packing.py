@@ -12,14 +12,20 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from clipstat.operators.maintain import stage
 
+#: Documents whose pieces a worker hands over together.
+DOCS_AT_ONCE = 200
+
 _ids: dict[str, "WordIds"] = {}
 
 
@@ -152,27 +158,34 @@ class Plan:
 def token_pieces(docs: DataFrame, text_col: str, tokenizer: str, capacity: int, end_id: int,
                  with_ids: bool) -> DataFrame:
     """``docs`` without its text, one row per piece: ``piece``, ``start``, ``length``, ``ids_crc32`` and,
-    if asked for, ``ids`` as little-endian 32-bit integers."""
+    if asked for, ``ids`` as little-endian 32-bit integers.  Pieces leave a worker after every few
+    documents, so that it holds the ids of those only."""
     end = np.array([end_id], "<u4").tobytes()
-
-    def cut(text: str | None) -> list[tuple]:
+    rest = [f for f in docs.schema if f.name != text_col]
+    fields = {"piece": T.IntegerType(), "start": T.LongType(), "length": T.LongType(), "ids_crc32": T.LongType()}
+    if with_ids:
+        fields["ids"] = T.BinaryType()
+
+    def pieces(texts: pa.Array) -> Iterator[tuple]:
+        for row, text in enumerate(texts.to_pylist()):
+            data = _ids[tokenizer].of(text) + end
+            for piece, at in enumerate(range(0, len(data), 4 * capacity)):
+                part = data[at:at + 4 * capacity]
+                yield (row, piece, at // 4, len(part) // 4, zlib.crc32(part)) + (part,) * with_ids
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _ids:
             _ids[tokenizer] = WordIds(tokenizer)
-        data = _ids[tokenizer].of(text) + end
-        parts = [data[k:k + 4 * capacity] for k in range(0, len(data), 4 * capacity)]
-        return [(k * capacity, len(x) // 4, zlib.crc32(x)) + ((x,) if with_ids else ())
-                for k, x in enumerate(parts)]
-
-    fields = ["start", "length", "ids_crc32"] + ["ids"] * with_ids
-    kind = "start:long,length:long,ids_crc32:long" + ",ids:binary" * with_ids
-
-    @F.pandas_udf(f"array<struct<{kind}>>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(fields, x)) for x in cut(text)] for text in texts], dtype=object)
-
-    rest = [F.col(c) for c in docs.columns if c != text_col]
-    return docs.select(*rest, F.posexplode(pieces(F.col(text_col))).alias("piece", "_piece")) \
-        .select(*rest, "piece", "_piece.*")
+        for batch in batches:
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                few = batch.slice(at, DOCS_AT_ONCE)
+                rows, *new = zip(*pieces(few[text_col]))
+                kept = few.select([f.name for f in rest]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    kept.columns + [pa.array(v, to_arrow_type(t)) for v, t in zip(new, fields.values())],
+                    names=kept.schema.names + list(fields))
+
+    return docs.mapInArrow(cut, T.StructType(rest + [T.StructField(k, t) for k, t in fields.items()]))
 
 
 def pack(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None, capacity: int = 4096,
