@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipstat.llm.batches import short_batches
 from clipstat.llm.components import connected_components
 from clipstat.operators.maintain import stage
 
@@ -35,7 +36,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, remembered within a task's process."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -107,7 +108,8 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFra
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.xxhash64(text_col).alias("digest"), sketched(F.col(text_col)).alias("s"))
-    return stage(rows.select("row", "id", "digest", "s.*"), "sketches")
+    with short_batches(docs.sparkSession):
+        return stage(rows.select("row", "id", "digest", "s.*"), "sketches")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -155,7 +157,8 @@ def _groups(docs: DataFrame, sketches: DataFrame, sets: DataFrame, id_col: str,
     pairs = members.join(leaders, "bucket").select(
         F.col("first.node").alias("a"), F.col("node").alias("b"), F.col("first.n").alias("n_a"), F.col("n").alias("n_b"))
     pairs = pairs.where(f"a < b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").select("a", "b").distinct()
-    links = stage(_links(pairs, texts, size, percent), "leader_links")
+    with short_batches(docs.sparkSession):
+        links = stage(_links(pairs, texts, size, percent), "leader_links")
     roots = connected_components(links)
 
     rest = _unsettled(members, roots)

@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from clipstat.llm.batches import short_batches
 from clipstat.operators.maintain import stage
 
-#: Documents whose pieces a worker hands over together.
-DOCS_AT_ONCE = 200
-
 _ids: dict[str, "WordIds"] = {}
 
 
@@ -158,8 +156,7 @@ class Plan:
 def token_pieces(docs: DataFrame, text_col: str, tokenizer: str, capacity: int, end_id: int,
                  with_ids: bool) -> DataFrame:
     """``docs`` without its text, one row per piece: ``piece``, ``start``, ``length``, ``ids_crc32`` and,
-    if asked for, ``ids`` as little-endian 32-bit integers.  Pieces leave a worker after every few
-    documents, so that it holds the ids of those only."""
+    if asked for, ``ids`` as little-endian 32-bit integers. """
     end = np.array([end_id], "<u4").tobytes()
     rest = [f for f in docs.schema if f.name != text_col]
     fields = {"piece": T.IntegerType(), "start": T.LongType(), "length": T.LongType(), "ids_crc32": T.LongType()}
@@ -177,10 +174,9 @@ def token_pieces(docs: DataFrame, text_col: str, tokenizer: str, capacity: int,
         if tokenizer not in _ids:
             _ids[tokenizer] = WordIds(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-                few = batch.slice(at, DOCS_AT_ONCE)
-                rows, *new = zip(*pieces(few[text_col]))
-                kept = few.select([f.name for f in rest]).take(pa.array(rows))
+            if batch.num_rows:
+                rows, *new = zip(*pieces(batch[text_col]))
+                kept = batch.select([f.name for f in rest]).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     kept.columns + [pa.array(v, to_arrow_type(t)) for v, t in zip(new, fields.values())],
                     names=kept.schema.names + list(fields))
@@ -199,8 +195,9 @@ def pack(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None,
     (default: ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``), the same on all machines.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stage(token_pieces(docs, text_col, tokenizer, capacity, end_id, with_ids)
-                   .withColumn("_place", F.monotonically_increasing_id()), "token_pieces")
+    with short_batches(docs.sparkSession):
+        pieces = stage(token_pieces(docs, text_col, tokenizer, capacity, end_id, with_ids)
+                       .withColumn("_place", F.monotonically_increasing_id()), "token_pieces")
     pieces = pieces.withColumn("_part", F.shiftright("_place", 33))
 
     parts = pieces.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
