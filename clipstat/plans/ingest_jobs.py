@@ -47,9 +47,11 @@ def history_layer_transfer(spark: SparkSession, base: str, day=P.LOAD_DAY, ld_pa
     audit_path = audit_path or new_table_dir(spark, "transfer_log")
     order = [asc("crawled_at"), asc("video_views")]
     existing_ld = _existing(spark, ld_path)
+    existing_ld = existing_ld if existing_ld is None else _day_rows(existing_ld, day)
     mt.insert_ignore(existing_ld, raw, SNAPSHOT_KEY, order).write.mode("append").parquet(ld_path)
     ld_day = _day_rows(spark.read.parquet(ld_path), day)
     existing_svc = _existing(spark, svc_path)
+    existing_svc = existing_svc if existing_svc is None else _day_rows(existing_svc, day)
     mt.insert_ignore(existing_svc, ld_day, SNAPSHOT_KEY, order).write.mode("append").parquet(svc_path)
     svc_day = _day_rows(spark.read.parquet(svc_path), day)
     counts = (raw.select(F.lit("raw").alias("layer"))

@@ -28,6 +28,10 @@ RELATED_MIN_USES = 5
 VIEW_WEIGHT = 0.45
 EMBEDDING_WEIGHT = 0.55
 
+# Growth reports.
+SERIES_START = _dt.date(2026, 10, 1)
+REPORT_WEEK_END = _dt.date(2026, 11, 1)
+
 # Lifecycle.
 HOT_DAYS = 30
 RETENTION_DAYS = 20

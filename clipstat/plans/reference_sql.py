@@ -274,3 +274,31 @@ SELECT video_id, run_day, max(attempt) + 1 AS next_attempt FROM t
 WHERE video_id IS NOT NULL AND (code = 429 OR (code IN (500, 502) AND attempt < 2))
 GROUP BY 1, 2
 """
+
+DAILY_VIEW_SERIES = f"""
+WITH s AS (SELECT video_id, {_slice_date()} AS seen, video_views, crawled_at FROM view_snapshots),
+d AS (SELECT video_id, seen, (list(video_views ORDER BY crawled_at DESC, video_views DESC))[1] AS n
+      FROM s WHERE seen BETWEEN DATE '2026-10-01' AND DATE '2026-11-04' GROUP BY video_id, seen),
+b AS (SELECT video_id, min(seen) AS lo FROM d GROUP BY video_id),
+spine AS (SELECT video_id, (lo + i::INT)::DATE AS seen FROM b, range(0, 35) t(i) WHERE lo + i::INT <= DATE '2026-11-04'),
+f AS (SELECT spine.video_id, spine.seen AS day, d.n IS NULL AS carried,
+             last_value(d.n IGNORE NULLS) OVER (PARTITION BY spine.video_id ORDER BY spine.seen
+                                                ROWS UNBOUNDED PRECEDING) AS views
+      FROM spine LEFT JOIN d ON d.video_id = spine.video_id AND d.seen = spine.seen)
+SELECT video_id, day, views, views - lag(views) OVER (PARTITION BY video_id ORDER BY day) AS gain, carried FROM f
+"""
+
+CHANNEL_WEEKLY_GROWTH = f"""
+WITH s AS (SELECT channel_id, {_slice_date()} AS seen, channel_subscribers AS n FROM channel_stats),
+w AS (SELECT channel_id, (date_trunc('week', seen) + INTERVAL 6 DAY)::DATE AS week_end,
+             (list(n ORDER BY seen DESC, n DESC) FILTER (WHERE n IS NOT NULL))[1] AS subscribers
+      FROM s WHERE seen IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT channel_id, (date_trunc('week', video_published) + INTERVAL 6 DAY)::DATE AS week_end,
+             count(DISTINCT video_id) AS n
+      FROM video_meta GROUP BY 1, 2)
+SELECT w.channel_id, w.week_end, w.subscribers, w.subscribers - p.subscribers AS subscriber_gain,
+       coalesce(v.n, 0) AS new_videos
+FROM w LEFT JOIN w p ON p.channel_id = w.channel_id AND p.week_end = w.week_end - 7
+LEFT JOIN v ON v.channel_id = w.channel_id AND v.week_end = w.week_end
+WHERE w.week_end BETWEEN DATE '2026-10-11' AND DATE '2026-11-01'
+"""

@@ -17,7 +17,7 @@ from clipstat.operators.snapshots import latest_video_rows, latest_views
 from clipstat.plans import params as P
 from clipstat.session import new_table_dir
 from clipstat.sources.tables import (CATEGORY_RULES, CHANNEL_INFO, VIDEO_META, VIEW_SNAPSHOTS,
-                                     read_table, slice_days_present)
+                                     read_table, slice_days_present, slice_in)
 
 
 def slice_date_coerce(spark: SparkSession, base: str) -> DataFrame:
@@ -31,9 +31,10 @@ def slice_date_coerce(spark: SparkSession, base: str) -> DataFrame:
 def date_spine(spark: SparkSession, base: str, anchor=P.RUN_DAY, back: int = 40) -> DataFrame:
     """Days anchor-back .. anchor-1 with their year-month and snapshot row counts."""
     a = as_date(anchor)
-    present = slice_days_present(read_table(spark, base, VIEW_SNAPSHOTS).select("year", "month", "day"))
     lo, hi = a - _dt.timedelta(days=back), a - _dt.timedelta(days=1)
-    present = present.where(F.col("slice_date").between(F.lit(lo), F.lit(hi)))
+    days = [a - _dt.timedelta(days=i) for i in range(1, back + 1)]
+    present = slice_days_present(read_table(spark, base, VIEW_SNAPSHOTS).where(slice_in(days))
+                                 .select("year", "month", "day"))
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
     j = spine.join(present, spine["day"] == present["slice_date"], "left")
     return j.select("day", F.date_format("day", "yyyyMM").alias("yyyymm"),

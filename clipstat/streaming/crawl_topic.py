@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from clipstat.functions import messages as msg
 from clipstat.operators import routing as rt
+from clipstat.operators.maintain import put_table
 from clipstat.operators.select import asc, first_per_key
+from clipstat.plans.message_jobs import end_marker_completeness
 from clipstat.session import new_table_dir, path_exists
-from clipstat.sources.tables import CRAWL_RESPONSES, VIEW_SNAPSHOTS, read_table
+from clipstat.sources.tables import CRAWL_RESPONSES, VIEW_SNAPSHOTS, read_table, slice_in
 
 HISTORY_KEY = ["video_id", "year", "month", "day"]
 HISTORY_COLUMNS = ["video_id", "video_views", "video_likes", "video_comments", "video_performance",
@@ -48,14 +50,16 @@ def _batch_path(table: str, batch_id: int) -> str:
 
 
 def history_stream_load(spark: SparkSession, base: str, table: str | None = None,
-                        quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                        quarantine: str | None = None, checkpoint: str | None = None,
+                        report_path: str | None = None) -> DataFrame:
     """Drain crawl results into the raw view-history table.
 
     Per micro-batch: code-200 results are reduced to one row per (video, slice
     day), the smallest (received_at, partition, offset) winning, keys already in
     the table are ignored, and the rest is written under the batch id (a replayed
     batch overwrites its own output, so a restart never doubles rows).
-    Unparseable values go to a quarantine table.
+    Unparseable values go to a quarantine table; run days and partitions without an end
+    marker are reported.
     """
     table = table or new_table_dir(spark, "history_raw")
     quarantine = quarantine or new_table_dir(spark, "history_quarantine")
@@ -74,6 +78,8 @@ def history_stream_load(spark: SparkSession, base: str, table: str | None = None
         first.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
     drain(read_topic(spark, base), on_batch, checkpoint)
+    unfinished = end_marker_completeness(spark, base).where(~F.col("done")).select("run_day", "partition", "messages")
+    put_table(unfinished, report_path or new_table_dir(spark, "unfinished_partitions"))
     return _read_batches(spark, table, HISTORY_COLUMNS)
 
 
@@ -133,7 +139,8 @@ def stream_history_lookup(spark: SparkSession, base: str, table: str | None = No
         wanted = keys.select("video_id", "run_day",
                              F.explode(F.sequence(F.lit(1), F.lit(days_back))).alias("back"))
         wanted = wanted.withColumn("slice_date", F.date_sub("run_day", F.col("back")))
-        out = wanted.join(snaps, ["video_id", "slice_date"]).select(*cols)
+        days = [r["slice_date"] for r in wanted.select("slice_date").distinct().collect()]
+        out = wanted.join(snaps.where(slice_in(days)), ["video_id", "slice_date"]).select(*cols)
         out.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
     drain(read_topic(spark, base), on_batch, checkpoint)
