@@ -203,8 +203,8 @@ def crawl_extract(spark: SparkSession, base: str, as_of=P.RUN_DAY, window_days:
 
 
 def publish_with_markers(spark: SparkSession, rows: DataFrame, topic_path: str, partitions: int, run_day) -> None:
-    """Write rows as JSON messages spread over ``partitions`` topic partitions, then
-    one end marker per partition.  The folder stands in for a topic; with a Kafka
+    """Append rows as JSON messages spread over ``partitions`` topic partitions and, once all are
+    written, one end marker per partition.  The folder stands in for a topic; with a Kafka
     connector the same frame (value, partition) goes to ``write.format('kafka')``."""
     part = F.pmod(F.xxhash64("video_id"), F.lit(partitions)).cast("int")
     msgs = rows.select(part.alias("partition"), F.to_json(F.struct(*rows.columns)).alias("value"),
@@ -216,8 +216,8 @@ def publish_with_markers(spark: SparkSession, rows: DataFrame, topic_path: str,
                            F.col("id").cast("int").alias("partition_no"),
                            F.lit("crawl_extract").alias("content"))).alias("value"),
         F.lit(1).alias("seq"))
-    (msgs.unionByName(marks).repartition(partitions, "partition")
-     .sortWithinPartitions("partition", "seq").write.partitionBy("partition").json(topic_path))
+    for part_of_topic in (msgs, marks.coalesce(1)):
+        part_of_topic.write.mode("append").partitionBy("partition").json(topic_path)
 
 
 def crawl_flag_update(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ jobs are configured for.
 import datetime as _dt
 
 RUN_DAY = _dt.date(2026, 11, 5)
+# Two runs of the weekly ranking, a fortnight apart.
+WEEKLY_RUN_DAYS = (RUN_DAY, RUN_DAY + _dt.timedelta(days=14))
 LOAD_DAY = RUN_DAY - _dt.timedelta(days=1)
 
 # Largest key set broadcast to restrict a large table before its aggregate

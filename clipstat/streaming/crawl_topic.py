@@ -74,7 +74,9 @@ def history_stream_load(spark: SparkSession, base: str, table: str | None = None
                               HISTORY_COLUMNS)
         existing = _other_batches(spark, table, batch_id)
         if existing is not None:
-            first = first.join(existing.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+            days = [r["day"] for r in rows.select(F.to_date("received_at").alias("day")).distinct().collect()]
+            stored = existing.where(slice_in([d for d in days if d])).select(*HISTORY_KEY)
+            first = first.join(stored, HISTORY_KEY, "left_anti")
         first.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
     drain(read_topic(spark, base), on_batch, checkpoint)
