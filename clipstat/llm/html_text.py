@@ -2,7 +2,8 @@
 
 Pages of one host share a template.  Each page's element tree is aligned with the host's longest
 page by simple tree matching; over all pages of the host, aligned elements whose text stays the
-same are template and those whose text varies are slots for content.  What a page's markup
+same are template and those whose text varies are slots for content.  A page loses only text that
+is the template's own, not other text in the same place.  What a page's markup
 names as furniture (menus, footers, adverts, comments and the like) is left out as well.
 """
 
@@ -172,7 +173,7 @@ def main_text(html: str | None, template: str | None = None, constant: list[int]
         numbers = {id(node): k for k, node in enumerate(_template(template).nodes())}
         constant = set(constant)
         fixed = {id(s) for a, b in align(_template(template), Outline("", [root]))[1]
-                 if numbers[id(a)] in constant for s in b.sources}
+                 if numbers[id(a)] in constant and a.text == b.text for s in b.sources}
     blocks, line, inside = [], [], []
 
     def end():

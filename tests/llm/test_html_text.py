@@ -21,6 +21,16 @@ def test_templates_go_and_slots_stay(spark):
     assert extract_text(pages.limit(0)).columns == pages.columns + ["main_text"]
 
 
+def test_own_text_in_a_template_place_stays(spark):
+    usual = "<div class=note>Same note</div><div class=body><h2>News</h2><p>Paragraph {0} of the usual kind</p></div>"
+    rows = [(i, f"http://a.org/{i}", usual.format(i)) for i in range(5)]
+    rows += [(5, "http://a.org/5", "<div class=note>Same note</div><div class=body>Bare 5</div>"),
+             (6, "http://a.org/6", "<div class=note>Own note</div><div class=body><h2>Own title</h2><p>Text 6</p></div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.main_text for r in extract_text(pages).collect()}
+    assert (out[0], out[5], out[6]) == ("Paragraph 0 of the usual kind", "Bare 5", "Own note\nOwn title\nText 6")
+
+
 def test_odd_markup():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 4000) == "deep"
     assert main_text("<article><header>Head</header><p>a <i>b</article><p>c &am") == "Head\na b"
