@@ -155,18 +155,20 @@ def align(a: Outline, b: Outline) -> tuple[int, list[tuple[Outline, Outline]]]:
     return best[-1][-1][0] + 1, found
 
 
-def compare(html: str | None, template: str | None) -> list[int]:
-    """For each node of the template: 0 not on the page, 1 there with another text, 2 with the same."""
+def compare(html: str | None, template: str | None) -> tuple[str, list[int]]:
+    """Hash of the page's text outside furniture, equal for copies of a page; and for each node of the template:
+    0 not on the page, 1 there with another text, 2 with the same."""
     if html is None or template is None:
-        return []
-    kept = _template(template)
-    state = {id(a): 1 + (a.text == b.text) for a, b in align(kept, Outline("", [parse(html)]))[1]}
-    return [state.get(id(node), 0) for node in kept.nodes()]
+        return "", []
+    kept, root = _template(template), parse(html)
+    state = {id(a): 1 + (a.text == b.text) for a, b in align(kept, Outline("", [root]))[1]}
+    content = xxhash.xxh3_128_hexdigest(_blocks(root, set()).encode("utf-8", "replace"))
+    return content, [state.get(id(node), 0) for node in kept.nodes()]
 
 
 def main_text(html: str | None, template: str | None = None, constant: list[int] | None = None) -> str:
     """Blocks of the page outside furniture and template, one per line; within an article or main element if
-    the page has one.  Void for null."""
+    the page has one, and then all of them.  Void for null."""
     root = parse(html or "")
     fixed = set()
     if template is not None and constant is not None and len(constant):
@@ -174,6 +176,11 @@ def main_text(html: str | None, template: str | None = None, constant: list[int]
         constant = set(constant)
         fixed = {id(s) for a, b in align(_template(template), Outline("", [root]))[1]
                  if numbers[id(a)] in constant and a.text == b.text for s in b.sources}
+    return _blocks(root, fixed)
+
+
+def _blocks(root: Element, fixed: set[int]) -> str:
+    """Text outside furniture, and outside an article or main element without the elements whose ids are ``fixed``."""
     blocks, line, inside = [], [], []
 
     def end():
@@ -188,7 +195,7 @@ def main_text(html: str | None, template: str | None = None, constant: list[int]
             return
         if element.tag not in _INLINE:
             end()
-            constant_block = id(element) in fixed
+            constant_block = id(element) in fixed and not inside and not main
         if element.tag == "br":
             line.append(" ")
         inside.extend([1] * main)
@@ -211,7 +218,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined
     by a line end in page order.  Null or empty pages give an empty text.  Pages without a host in their URL,
-    and hosts with fewer than three pages, have no template; the markup alone decides there.
+    and hosts with fewer than three different pages, have no template; the markup alone decides there.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)", 1))
     pages = pages.withColumn("_host", F.when(host != "", host))
@@ -220,9 +227,9 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     def outline(html: pd.Series) -> pd.Series:
         return html.map(lambda x: json.dumps(Outline("", [parse(x)]).packed()))
 
-    @F.pandas_udf("array<int>")
-    def compared(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([compare(a, b) for a, b in zip(html, template)], dtype=object)
+    @F.pandas_udf("content string, states array<int>")
+    def compared(html: pd.Series, template: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([compare(a, b) for a, b in zip(html, template)], columns=["content", "states"])
 
     @F.pandas_udf("string")
     def text(html: pd.Series, template: pd.Series, constant: pd.Series) -> pd.Series:
@@ -234,8 +241,11 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     small = (templates.agg(F.sum(F.length("_template"))).first()[0] or 0) <= BROADCAST_CHARS
     near = F.broadcast if small else lambda df: df
 
-    states = pages.join(near(templates), F.col("_host") == F.col("_of")) \
-        .select("_of", F.posexplode(compared(F.col(html_col), F.col("_template"))).alias("node", "state"))
+    # Copies of a page have one vote; the greatest states are those of the longest page if it is among them.
+    votes = pages.join(near(templates), F.col("_host") == F.col("_of")) \
+        .select("_of", compared(F.col(html_col), F.col("_template")).alias("seen")) \
+        .groupBy("_of", "seen.content").agg(F.max("seen.states").alias("states"))
+    states = votes.select("_of", F.posexplode("states").alias("node", "state"))
     counts = states.groupBy("_of", "node").agg(
         F.count(F.when(F.col("state") > 0, 1)).alias("there"), F.count(F.when(F.col("state") == 2, 1)).alias("same"))
     fixed = counts.where(f"there >= {TEMPLATE_PAGES} and same - 1 >= {TEMPLATE_SHARE} * (there - 1)") \

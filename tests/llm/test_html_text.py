@@ -31,6 +31,19 @@ def test_own_text_in_a_template_place_stays(spark):
     assert (out[0], out[5], out[6]) == ("Paragraph 0 of the usual kind", "Bare 5", "Own note\nOwn title\nText 6")
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div class=note>Same note</div><{0}><h2>Title {1}</h2><p>{2}</{0}><footer>{3}</footer>"
+    rows = [(i, f"http://{tag}.org/{i}", page.format(tag, name, f"Text {name} " * n, i))
+            for tag in ("article", "div") for i, (name, n) in enumerate([("a", 9), ("a", 9), ("b", 5)])]
+    rows += [(i, "http://edited.org/", f"<article><h2>Title</h2><p>Text</p><div>Edit {i}</div></article>") for i in range(4)]
+    out = {(r.url, r.page_id): r.main_text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, text in enumerate(["Title a\n" + "Text a " * 9, "Title a\n" + "Text a " * 9, "Title b\n" + "Text b " * 5]):
+        assert out[f"http://article.org/{i}", i] == text.strip()
+        assert out[f"http://div.org/{i}", i] == "Same note\n" + text.strip()
+    assert [out["http://edited.org/", i] for i in range(4)] == [f"Title\nText\nEdit {i}" for i in range(4)]
+
+
 def test_odd_markup():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 4000) == "deep"
     assert main_text("<article><header>Head</header><p>a <i>b</article><p>c &am") == "Head\na b"
