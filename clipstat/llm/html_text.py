@@ -31,7 +31,7 @@ BROADCAST_CHARS = 32_000_000
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub "
               "sup time tt u var wbr".split())
-_FURNITURE = set("head nav header footer aside form script style noscript template iframe button select textarea menu "
+_FURNITURE = set("head nav header footer aside script style noscript template iframe button select textarea menu "
                  "dialog svg object canvas".split())
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|"
@@ -42,13 +42,15 @@ _DEEPEST = 150
 
 
 class Element:
-    __slots__ = ("tag", "key", "furniture", "parts")
+    __slots__ = ("tag", "key", "furniture", "named", "parts")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]] = ()):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         self.tag, self.parts = tag, []
         self.key = tag + ("." + re.sub(r"\d+", "", names) if names else "")
-        self.furniture = tag in _FURNITURE or bool(names and _FURNITURE_NAMES.search(names))
+        self.furniture = tag in _FURNITURE
+        #: Furniture by its name, or a form; unless it turns out to hold the page's content.
+        self.named = tag == "form" or bool(names and tag not in ("html", "body", "main") and _FURNITURE_NAMES.search(names))
 
 
 class _Builder(HTMLParser):
@@ -88,6 +90,41 @@ def parse(html: str) -> Element:
     return builder.open[0]
 
 
+def _open_wrappers(root: Element) -> set[int]:
+    """Ids of the named elements and forms that hold the page's content and are no furniture: those around its
+    article or main element if none stands outside of them, else a form with more text than all outside, and
+    any such element if there is no text outside."""
+    opened: set[int] = set()
+    while True:
+        outside, closed, articles = 0, {}, []
+
+        def walk(element: Element, around: tuple[Element, ...], article: bool):
+            nonlocal outside
+            if element.furniture and not (element.tag == "header" and article):
+                return
+            if element.tag == "main" or element.tag == "article" and not (element.named and article):
+                articles.append(around)
+                article = True
+            elif element.named and id(element) not in opened:
+                around += (element,)
+            for part in element.parts:
+                if isinstance(part, Element):
+                    walk(part, around, article)
+                elif around:
+                    closed[around[0]] = closed.get(around[0], 0) + len(part.strip())
+                else:
+                    outside += len(part.strip())
+
+        walk(root, (), False)
+        if articles:
+            least = min(map(len, articles))
+            return opened | {id(x) for around in articles if len(around) == least for x in around}
+        more = {id(x) for x, size in closed.items() if size > outside and (x.tag == "form" or not outside)}
+        if not more:
+            return opened
+        opened |= more
+
+
 class Outline:
     """A tree in which neighbours of one kind are one node, so that lists of any length look alike."""
 
@@ -181,27 +218,30 @@ def main_text(html: str | None, template: str | None = None, constant: list[int]
 
 def _blocks(root: Element, fixed: set[int]) -> str:
     """Text outside furniture, and outside an article or main element without the elements whose ids are ``fixed``."""
-    blocks, line, inside = [], [], []
+    blocks, line, inside, opened = [], [], [], _open_wrappers(root)
 
     def end():
         text = " ".join("".join(line).split())
         line.clear()
         if text:
-            blocks.append((text, bool(inside)))
+            blocks.append((text, any(inside)))
 
-    def walk(element: Element, constant_block: bool = False):
-        main = element.tag in ("article", "main")
-        if element.furniture and not (element.tag == "header" and inside):
+    def walk(element: Element, constant_block: bool = False, sure: bool = True):
+        main = element.tag == "main" or element.tag == "article" and not (element.named and inside)
+        if (element.furniture or element.named and not main and id(element) not in opened) \
+                and not (element.tag == "header" and inside):
             return
+        # An article named like comments or teasers, or in such an element, does not rule out the text around it.
+        sure = element.tag == "main" or sure and (not element.named or element.tag == "form")
         if element.tag not in _INLINE:
             end()
             constant_block = id(element) in fixed and not inside and not main
         if element.tag == "br":
             line.append(" ")
-        inside.extend([1] * main)
+        inside.extend([sure] * main)
         for part in element.parts:
             if isinstance(part, Element):
-                walk(part, constant_block)
+                walk(part, constant_block, sure)
             elif not constant_block:
                 line.append(part)
         if element.tag not in _INLINE:

@@ -44,6 +44,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert [out["http://edited.org/", i] for i in range(4)] == [f"Title\nText\nEdit {i}" for i in range(4)]
 
 
+def test_names_do_not_hide_the_content():
+    for page in ("<body class='has-sidebar'>{}", "<body class='right-sidebar'><nav>n</nav>{}", "<main id=nav-target>{}</main>",
+                 "<article class='post comments-open'>{}</article>", "<form><aside>a</aside><article>{}</article></form>",
+                 "<div class='page no-sidebar'><div class=share>s</div><main>{}</main></div>",
+                 "<a href=#c>Skip</a><form id=all><div class=menu>m</div>{}</form>",
+                 "<div class='page no-sidebar'><div class=share>s</div>{}</div>"):
+        text = main_text(page.format("<h1>Title</h1><p>Text of the page</p>"))
+        assert text in ("Title\nText of the page", "Skip\nTitle\nText of the page"), page
+    post = "<div><p>Post</p></div>"
+    assert main_text(post + "<div id=comments><p>c</p></div><form>Send</form>") == "Post"
+    assert main_text("<article>Post<article class=comment>c</article></article><div class=related><article>r</article></div>") == "Post"
+    assert main_text(post + "<div id=comments><article>c</article></div>").startswith("Post")
+
+
 def test_odd_markup():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 4000) == "deep"
     assert main_text("<article><header>Head</header><p>a <i>b</article><p>c &am") == "Head\na b"
