@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -54,33 +55,52 @@ class Element:
 
 
 class _Builder(HTMLParser):
-    """Element tree of a page; elements left open end with their parent or at the next of their kind."""
+    """Element tree of a page; elements left open end with their parent or at the next of their kind.
+
+    Elements nested deeper than ``_DEEPEST`` give their content to the last element above that depth, or to the
+    outermost furniture below it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("")]
+        self.open, self.count, self.deep_furniture = [Element("")], Counter(), 0
+
+    def parts(self) -> list:
+        return self.open[self.deep_furniture or min(len(self.open), _DEEPEST) - 1].parts
+
+    def close_from(self, k: int):
+        self.count.subtract(x.tag for x in self.open[k:])
+        first = self.open[k]
+        del self.open[k:]
+        if k <= self.deep_furniture:
+            self.deep_furniture = 0
+        if k >= _DEEPEST and first.tag not in _INLINE:
+            self.parts().append(Element(first.tag))  # ends the line of text
 
     def handle_starttag(self, tag, attrs):
         ends = _CLOSES.get(tag) or (set() if tag in _INLINE else {"p"})
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, max(0, len(self.open) - _DEEPEST), -1):
             if self.open[k].tag in ends:
-                del self.open[k:]
+                self.close_from(k)
                 break
             if self.open[k].tag not in _INLINE:
                 break
         element = Element(tag, attrs)
-        self.open[-1].parts.append(element)
-        if tag not in _VOID and len(self.open) < _DEEPEST:
+        self.parts().append(element)
+        if tag not in _VOID:
+            if len(self.open) >= _DEEPEST and not self.deep_furniture and (element.furniture or element.named):
+                self.deep_furniture = len(self.open)
             self.open.append(element)
+            self.count[tag] += 1
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1 if self.count[tag] else 0, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self.close_from(k)
                 break
 
     def handle_data(self, data):
-        self.open[-1].parts.append(data)
+        self.parts().append(data)
 
 
 def parse(html: str) -> Element:

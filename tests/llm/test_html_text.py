@@ -58,6 +58,12 @@ def test_names_do_not_hide_the_content():
     assert main_text(post + "<div id=comments><article>c</article></div>").startswith("Post")
 
 
+def test_deep_markup():
+    deep = "<div>" * 200 + "<p>a</p><nav><div>menu</div></nav><script>s()</script><article>b</article>c" + "</div>" * 200
+    assert main_text(f"<div><article>{deep}<p>after</article></div>out") == "a\nb\nc\nafter"
+    assert main_text("<nav>" * 5000 + "x" + "</nav>" * 5000 + "y") == "y"
+
+
 def test_odd_markup():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 4000) == "deep"
     assert main_text("<article><header>Head</header><p>a <i>b</article><p>c &am") == "Head\na b"
