@@ -133,17 +133,20 @@ def score(model: LineModel, texts: list[str | None]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(mean * 10 * model.scale[0] + model.scale[1], -30, 30)))
 
 
-def fit_sample(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", documents: int = 4000) -> LineModel:
-    """``fit`` on about ``documents`` rows picked by a hash of the text; null labels are left out.
+def fit_sample(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", documents: int = 4000,
+               id_col: str = "doc_id") -> LineModel:
+    """``fit`` on about ``documents`` rows picked by a hash of id and text, so that copies of a text are thinned
+    like all other rows; null labels are left out.
 
     Without any labelled row every document scores 0.5.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("label is not null")
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")) \
+        .where("label is not null")
     total = rows.count()
     if not total:
         return LineModel(np.zeros(3 * OWN + 1), np.zeros(2), np.zeros(2))
     limit = int(min(1.0, documents / total) * 1_000_000)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit).collect()
+    picked = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) < limit).select("text", "label").collect()
     picked = sorted(picked, key=lambda r: (r.text or "", r.label))
     return fit([r.text for r in picked], [r.label for r in picked])
 

@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from clipstat.llm import quality as quality_module
 from clipstat.llm import queries
 from clipstat.llm.quality import chain, fit_sample, line_features, quality
 
@@ -30,11 +31,20 @@ def test_features_of_odd_texts():
 
 
 def test_scores_without_labels_and_for_null(spark):
-    docs = spark.createDataFrame([(None, None), ("", None), ("a b", None)], "text string, quality int")
+    docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "a b", None)], "doc_id long, text string, quality int")
     model = fit_sample(docs)
     assert [r[0] for r in docs.select(quality(model, F.col("text"))).collect()] == [0.5] * 3
 
 
+def test_sample_thins_copies_and_null_texts(spark, monkeypatch):
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), F.expr(
+        "case id % 3 when 0 then null when 1 then 'copy' else concat('text ', id) end").alias("text"), F.lit(1).alias("quality"))
+    monkeypatch.setattr(quality_module, "fit", lambda texts, labels: texts)
+    texts = fit_sample(docs, documents=1500)
+    assert 1300 < len(texts) < 1700
+    assert all(400 < n < 600 for n in (texts.count(None), texts.count("copy")))
+
+
 def test_held_out_accuracy(spark, sf_mid):
     out = queries.document_quality(spark, sf_mid).where("held_out")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
