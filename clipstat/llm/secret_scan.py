@@ -26,7 +26,10 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[^-]++|-(?!----))++)-----END \1-----")
+#: What JSON and settings files write for line ends, "/" and "=" inside a string.
+_ESCAPED = re.compile(r"\\+(?:([nrt])|(/)|u003[dD])")
+_PEM_HEADER = re.compile(r"^[^\S\n]*([A-Za-z][A-Za-z0-9-]*):(.*)$", re.M)
 _BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 
 
@@ -49,13 +52,23 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     return items
 
 
+#: Object identifiers of password-based encryption start so (PKCS #5 and PKCS #12).
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
+
 def is_key(data: bytes) -> bool:
-    """True for an SSH key file or a DER sequence of a version number and further items."""
+    """True for an SSH key file, a DER sequence of a version number and further items, or an encrypted key:
+    a sequence of a password-based method and the encrypted bytes."""
     if data.startswith(b"openssh-key-v1\0"):
         return True
     outer = der_items(data) if data[:1] == b"\x30" else None
     inner = der_items(outer[0][1]) if outer and len(outer) == 1 else None
-    return bool(inner) and len(inner) >= 2 and inner[0][0] == 2 and len(inner[0][1]) == 1
+    if not inner or len(inner) < 2:
+        return False
+    if [tag for tag, _ in inner] == [0x30, 4]:
+        method = der_items(inner[0][1])
+        return bool(method) and method[0][0] == 6 and method[0][1].startswith(_PASSWORD_BASED)
+    return inner[0][0] == 2 and len(inner[0][1]) == 1
 
 
 def decoded(value: str) -> bytes:
@@ -69,6 +82,15 @@ def decoded(value: str) -> bytes:
         return b""
 
 
+def is_pem_key(body: str) -> bool:
+    """True if the text between the BEGIN and END lines holds a key, or by its header lines an encrypted one:
+    whole cipher blocks, whose structure only the password shows."""
+    body = _ESCAPED.sub(lambda m: "\n" if m[1] else m[2] or "=", body).replace("\r", "\n")
+    headers = {name.lower(): value for name, value in _PEM_HEADER.findall(body)}
+    data = decoded(_PEM_HEADER.sub("", body))
+    return is_key(data) or bool(data) and len(data) % 8 == 0 and "ENCRYPTED" in headers.get("proc-type", "") and "dek-info" in headers
+
+
 def is_signed_token(value: str) -> bool:
     """True if the header is a JSON object that names its algorithm."""
     try:
@@ -91,7 +113,7 @@ def scan(text: str | None) -> list[tuple[str, int, int, bool]]:
     found += [("hex", *m.span(), len(set(decoded(m[0]))) >= 8) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         found += [("token", *m.span(), True) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
-    blocks = [m for m in _PEM.finditer(text) if is_key(decoded(m[2]))] if "-----BEGIN " in text else []
+    blocks = [m for m in _PEM.finditer(text) if is_pem_key(m[2])] if "-----BEGIN " in text else []
     found += [("key", *m.span(), True) for m in blocks]
     for m in _BASE64.finditer(text):
         if not any(b.start() <= m.start() < b.end() for b in blocks) and is_key(decoded(m[0])):
