@@ -122,5 +122,8 @@ def detect(docs: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
 
 def keep_known_languages(docs: DataFrame, model: tuple[list[str], np.ndarray],
                          text_col: str = "text") -> DataFrame:
-    """The rows whose text is in a language of the model; texts without letters go."""
+    """The rows whose text is in a language of the model; texts without letters go.  A model without
+    languages rules out no text with a letter."""
+    if not model[0]:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return docs.where(detect(docs, model, F.col(text_col))["lang"] != UNKNOWN)

@@ -43,6 +43,8 @@ def test_no_labelled_rows(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     names, _ = nothing = language_id.fit(empty)
     docs = spark.createDataFrame([("some words",)], "text string")
+    odd = spark.createDataFrame([("some words",), ("1\né",), ("語",), (None,), ("",), ("12 !?",)], "text string")
+    assert {r.text for r in language_id.keep_known_languages(odd, nothing).collect()} == {"some words", "1\né", "語"}
     assert names == [] and docs.select(language_id.detect(docs, nothing, F.col("text"))["lang"]).first()[0] == "und"
 
 
