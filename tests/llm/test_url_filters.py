@@ -21,6 +21,17 @@ def test_captures_see_the_list_of_their_day(spark):
     assert judge_captures(captures, changes.limit(0)).where("blocked").count() == 0
 
 
+def test_entries_are_compared_like_urls(spark):
+    entries = ["Evil.org", "http://Port.org:8080", "https://a.com/x/", "b.com//Y#top", "c.com/x?q=1", "", "/z"]
+    changes = spark.createDataFrame([("l", e, 1, True) for e in entries] + [("l", "EVIL.org:80", 5, False)],
+                                    "list_name string, entry string, changed_at int, active boolean")
+    urls = {"http://evil.org/p": True, "http://port.org/": True, "http://a.com/x/y": True, "http://a.com/xy": False,
+            "http://b.com/Y": True, "http://b.com/y": False, "http://c.com/x": False, "http://d./z": False}
+    captures = spark.createDataFrame([(u, t) for u in urls for t in (2, 6)], "url string, fetched_at int")
+    got = {(r.capture.url, r.capture.fetched_at): r.blocked for r in judge_captures(captures, changes).collect()}
+    assert got == {(u, t): hit and (t == 2 or "evil" not in u) for u, hit in urls.items() for t in (2, 6)}
+
+
 def test_keys(spark):
     row = spark.range(1).select(url_keys(F.lit("http://b.a.com/x/")).alias("k")).first()
     assert sorted(row.k) == sorted(["b.a.com", "b.a.com/x", "a.com", "a.com/x", "com", "com/x"])
