@@ -42,16 +42,22 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _DEEPEST = 150
 
 
+@lru_cache(10_000)
+def _kind(tag: str, names: str) -> tuple[str, bool]:
+    """What elements are aligned by, and whether they are furniture by name, or a form."""
+    named = bool(names and tag not in ("html", "body", "main") and _FURNITURE_NAMES.search(names))
+    return tag + ("." + re.sub(r"\d+", "", names) if names else ""), tag == "form" or named
+
+
 class Element:
     __slots__ = ("tag", "key", "furniture", "named", "parts")
 
     def __init__(self, tag: str, attrs: list[tuple[str, str | None]] = ()):
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        names = " ".join([v or "" for k, v in attrs if k in ("class", "id", "role")]) if attrs else ""
         self.tag, self.parts = tag, []
-        self.key = tag + ("." + re.sub(r"\d+", "", names) if names else "")
         self.furniture = tag in _FURNITURE
-        #: Furniture by its name, or a form; unless it turns out to hold the page's content.
-        self.named = tag == "form" or bool(names and tag not in ("html", "body", "main") and _FURNITURE_NAMES.search(names))
+        #: ``named`` elements are furniture unless they turn out to hold the page's content.
+        self.key, self.named = _kind(tag, names)
 
 
 class _Builder(HTMLParser):
@@ -63,19 +69,21 @@ class _Builder(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open, self.count, self.deep_furniture = [Element("")], Counter(), 0
-
-    def parts(self) -> list:
-        return self.open[self.deep_furniture or min(len(self.open), _DEEPEST) - 1].parts
+        self.open, self.deep, self.deep_furniture = [Element("")], Counter(), 0
+        self.into = self.open[0].parts
 
     def close_from(self, k: int):
-        self.count.subtract(x.tag for x in self.open[k:])
-        first = self.open[k]
+        first, below = self.open[k], self.open[max(k, _DEEPEST):]
         del self.open[k:]
+        if not below:
+            self.into = self.open[-1].parts
+            return
+        self.deep.subtract([x.tag for x in below])
         if k <= self.deep_furniture:
             self.deep_furniture = 0
+        self.into = self.open[self.deep_furniture or min(k, _DEEPEST) - 1].parts
         if k >= _DEEPEST and first.tag not in _INLINE:
-            self.parts().append(Element(first.tag))  # ends the line of text
+            self.into.append(Element(first.tag))  # ends the line of text
 
     def handle_starttag(self, tag, attrs):
         ends = _CLOSES.get(tag) or (set() if tag in _INLINE else {"p"})
@@ -86,21 +94,26 @@ class _Builder(HTMLParser):
             if self.open[k].tag not in _INLINE:
                 break
         element = Element(tag, attrs)
-        self.parts().append(element)
-        if tag not in _VOID:
-            if len(self.open) >= _DEEPEST and not self.deep_furniture and (element.furniture or element.named):
-                self.deep_furniture = len(self.open)
-            self.open.append(element)
-            self.count[tag] += 1
+        self.into.append(element)
+        if tag in _VOID:
+            return
+        self.open.append(element)
+        if len(self.open) <= _DEEPEST:
+            self.into = element.parts
+            return
+        self.deep[tag] += 1
+        if not self.deep_furniture and (element.furniture or element.named):
+            self.deep_furniture, self.into = len(self.open) - 1, element.parts
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1 if self.count[tag] else 0, 0, -1):
+        last = len(self.open) - 1
+        for k in range(last if last < _DEEPEST or self.deep[tag] else _DEEPEST - 1, 0, -1):
             if self.open[k].tag == tag:
                 self.close_from(k)
                 break
 
     def handle_data(self, data):
-        self.parts().append(data)
+        self.into.append(data)
 
 
 def parse(html: str) -> Element:
