@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.llm import (decontaminate, exact_dedup, html_text, language_id, license_scan, near_dedup, packing, quality,
-                          secret_scan)
+from clipstat.llm import (byte_bpe, conversation_trie, decontaminate, exact_dedup, html_text, language_id, license_scan,
+                          near_dedup, packing, quality, secret_scan)
 from clipstat.sources.tables import read_table
 
 
@@ -84,3 +86,21 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = html_text.extract_text(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), into="text")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shared openings of conversations.  Every conversation takes up to three first turns from the one
+    whose id is the next lower multiple of 20, as chats do that start from one prompt."""
+    turns = conversation_trie.conversation_turns(read_table(spark, sf_dir, "conversations"))
+    conv = F.col("conv_id")
+    branched = conversation_trie.branch(turns, conv - conv % 20, F.crc32(conv.cast("string")) % 4)
+    return conversation_trie.prefix_trie(branched)
+
+
+def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = read_table(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("data"))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
