@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.llm import (byte_bpe, conversation_trie, decontaminate, exact_dedup, html_text, language_id, license_scan,
-                          near_dedup, packing, quality, secret_scan)
+                          near_dedup, packing, quality, secret_scan, token_alignment)
 from clipstat.sources.tables import read_table
 
 
@@ -104,3 +104,10 @@ def byte_level_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("data"))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut by a byte-level and by a piece tokenizer, and how common its token pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
