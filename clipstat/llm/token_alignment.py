@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,13 +26,18 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from clipstat.llm.batches import short_batches
-from clipstat.llm.byte_bpe import SAFE_CUT
 from clipstat.llm.packing import byte_characters
 from clipstat.operators.maintain import stage
 
-#: Characters that are tokenised at a time.
+#: Characters that are aligned at a time.
 SLICE = 1 << 20
 
+#: No token of either kind goes on after a single space, so both tokenizers read word by word.
+WORDS = regex.compile(r"(?<=\S) (?=\S)")
+
+#: Words whose ids a Python worker remembers, and the longest of these.
+REMEMBERED, SHORT = 500_000, 64
+
 #: A run closes with the document that takes it to this many pairs or documents.
 RUN_PAIRS, RUN_DOCS = 4_000_000, 100_000
 
@@ -59,17 +65,39 @@ class Tokenizers:
         written = [f"{i}{end}".encode() for n, last in ((size, "|"), (pieces, ";")) for end in (",", last) for i in range(n)]
         self.written = np.array(written, object)
 
-    def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of parts that start with a space; the second tokenizer puts that space there itself."""
-        return ([e.ids for e in self.first.encode_batch(parts, add_special_tokens=False)],
-                self.second.encode([p[1:] for p in parts], num_threads=1))
+        self.known: tuple[dict, dict] = {}, {}
+        self.bad: set[str] = set()
+
+    def learn(self, words: set[str]) -> None:
+        """Find the ids of words after a space, little-endian and 32 bits each.  The second tokenizer puts the space
+        there itself.  Words that one of them does not give back have no ids and are ``bad``."""
+        if len(self.known[0]) > REMEMBERED:
+            for known in self.known:
+                known.clear()
+            self.bad.clear()
+        new = list(words - self.known[0].keys())
+        found = ([e.ids for e in self.first.encode_batch([" " + w for w in new], add_special_tokens=False)],
+                 self.second.encode(new, num_threads=1)) if new else ((), ())
+        for word, *ids in zip(new, *found):
+            if any(b"".join(map(b.__getitem__, i)) != b" " + word.encode() for b, i in zip(self.bytes, ids)):
+                self.bad.add(word)
+                ids = (), ()
+            for known, i in zip(self.known, ids):
+                known[word] = np.array(i, "<u4").tobytes()
+
+    def forget_long(self, words: set[str]) -> None:
+        for word in words:
+            if len(word) > SHORT:
+                for known in self.known:
+                    del known[word]
+                self.bad.discard(word)
 
 
 def parts_of(text: str) -> Iterator[str]:
-    """The text after a space, cut before single spaces, which no token of either kind spans."""
-    text, start = " " + text, 0
-    while len(text) - start > SLICE and (cut := SAFE_CUT.search(text, start + SLICE)):
-        yield text[start:cut.end()]
+    """The text cut at some of the single spaces between its words."""
+    start = 0
+    while len(text) - start > SLICE and (cut := WORDS.search(text, start + SLICE)):
+        yield text[start:cut.start()]
         start = cut.end()
     yield text[start:]
 
@@ -89,30 +117,29 @@ class Run:
         self.totals.append(np.zeros(4, np.int64))
         self.digests.append(None)
         for part in parts_of(text) if text else ():
-            self.waiting.append((doc, part))
+            self.waiting.append((doc, WORDS.split(part)))
             self.size += len(part)
             if self.size >= SLICE:
                 self.align()
 
     def align(self) -> None:
         """Groups and links of the parts read so far."""
-        docs, parts = zip(*self.waiting) if self.waiting else ((), ())
-        self.waiting, self.size = [], 0
-        found = []
-        for doc, part, *ids in zip(docs, parts, *(self.t.encode(list(parts)) if parts else ((), ()))):
-            data = part.encode()
-            if all(b"".join(map(b.__getitem__, i)) == data for b, i in zip(self.t.bytes, ids)):
-                found.append((doc, *ids))
-            else:
-                self.bad.add(doc)
+        waiting, self.waiting, self.size = self.waiting, [], 0
+        words = {word for _, part in waiting for word in part}
+        self.t.learn(words)
+        self.bad.update(doc for doc, part in waiting if self.t.bad and not self.t.bad.isdisjoint(part))
+        found = [(doc, *(b"".join(map(known.__getitem__, part)) for known in self.t.known)) for doc, part in waiting
+                 if doc not in self.bad]
+        self.t.forget_long(words)
         if not found:
             return
         doc, *ids = zip(*found)
-        sizes = [np.array(list(map(len, i))) for i in ids]
-        a, b = (np.fromiter((x for part in i for x in part), np.int64, s.sum()) for i, s in zip(ids, sizes))
+        sizes = [np.array(list(map(len, i))) // 4 for i in ids]
+        a, b = (np.frombuffer(b"".join(i), "<u4").astype(np.int64) for i in ids)
         ends_a, ends_b = self.t.lengths[0][a].cumsum(), self.t.lengths[1][b].cumsum()
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        cuts = np.union1d(ends_a, ends_b)
+        cuts = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        twice = np.diff(cuts, append=-1) == 0
+        common, cuts = cuts[twice], cuts[~twice]
         of_a, of_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
         last_a, last_b = np.searchsorted(ends_a, common), np.searchsorted(ends_b, common)
 
@@ -144,7 +171,9 @@ class Run:
         owner = np.repeat(np.array(doc), np.diff(part_links, prepend=0))
         first = a[of_a]
         pair = (first % self.shares * self.per_share + first // self.shares) * len(self.t.bytes[1]) + b[of_b]
-        keys, n = np.unique(pair * RUN_DOCS + owner, return_counts=True)
+        keys = np.sort(pair * RUN_DOCS + owner)
+        start = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, n = keys[start], np.diff(start, append=len(keys))
         self.pairs.append((keys, n))
         self.counted += len(keys)
 

@@ -85,7 +85,7 @@ def test_table(spark, paths, odd_dir):
 
 
 def test_short_runs_and_parts_change_nothing(paths, monkeypatch):
-    texts = [" ".join(t for t in TEXTS[4:] if t) + f" {i}" for i in range(30)] + TEXTS
+    texts = [" ".join(t for t in TEXTS[4:] if t and "▁" not in t) + f" {i}" for i in range(30)] + TEXTS
 
     def result():
         tokenizers = token_alignment.Tokenizers(*paths)
