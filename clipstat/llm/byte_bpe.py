@@ -9,6 +9,7 @@ n steps however long it is.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -35,6 +36,10 @@ PRE_TOKEN = regex.compile(
     rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--[{LATER_LETTERS}]]+| ?[\p{{N}}--[{LATER_NUMBERS}]]+"
     rf"| ?[[^\s\p{{L}}\p{{N}}]||[{LATER_LETTERS}{LATER_NUMBERS}]]+|\s+(?!\S)|\s+")
 
+#: The same for texts without characters from the first of the later letters on, where it is faster.
+PLAIN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+HIGH = re.compile("[\u0558-\U0010FFFF]")
+
 #: A pre-token always starts at a single space between two other characters.
 SAFE_CUT = regex.compile(r"\S(?= \S)")
 
@@ -42,38 +47,43 @@ SAFE_CUT = regex.compile(r"\S(?= \S)")
 STRETCH = 1 << 20
 
 #: Pre-tokens whose ids a Python worker remembers, and the longest of these.
-REMEMBERED, SHORT = 1_000_000, 64
+REMEMBERED, SHORT = 400_000, 32
 
 
 class RankQueue:
     """Places waiting for a merge, lowest rank first and leftmost first within a rank."""
 
+    __slots__ = ("places", "groups", "ranks")
+
     def __init__(self):
         self.places: dict[int, list[int]] = {}
         self.groups = 0  # bit g: some rank of group g waits
         self.ranks: dict[int, int] = {}  # per group of 256 ranks, which of them wait
 
     def push(self, rank: int, place: int) -> None:
-        waiting = self.places.get(rank)
-        if waiting:
-            heappush(waiting, place)
+        if rank in self.places:
+            heappush(self.places[rank], place)
             return
         self.places[rank] = [place]
         group = rank >> 8
-        self.ranks[group] = self.ranks.get(group, 0) | 1 << (rank & 255)
-        self.groups |= 1 << group
+        if self.groups >> group & 1:
+            self.ranks[group] |= 1 << (rank & 255)
+        else:
+            self.ranks[group] = 1 << (rank & 255)
+            self.groups |= 1 << group
 
     def pop(self) -> tuple[int, int]:
         group = (self.groups & -self.groups).bit_length() - 1
         ranks = self.ranks[group]
         rank = group << 8 | (ranks & -ranks).bit_length() - 1
         waiting = self.places[rank]
-        place = heappop(waiting)
-        if not waiting:
-            self.ranks[group] = ranks & ranks - 1
-            if not self.ranks[group]:
-                self.groups &= self.groups - 1
-        return rank, place
+        if len(waiting) > 1:
+            return rank, heappop(waiting)
+        del self.places[rank]
+        self.ranks[group] = ranks = ranks & ranks - 1
+        if not ranks:
+            self.groups &= self.groups - 1
+        return rank, waiting[0]
 
 
 class Vocabulary(dict):
@@ -86,7 +96,6 @@ class Vocabulary(dict):
         self.tokens = [b""] * (max(self.ids.values()) + 1)
         for token, rank in self.ids.items():
             self.tokens[rank] = token
-        self.longest = max(map(len, self.ids))
 
     def __missing__(self, pre_token: str) -> bytes:
         data = pre_token.encode()
@@ -101,39 +110,41 @@ class Vocabulary(dict):
     def merge(self, data: bytes) -> list[int]:
         """Ids of one pre-token.  Parts are linked by their first bytes; ``rank[i]`` is the rank of the part
         at ``i`` joined to the next one, by which outdated places in the queue are told."""
-        ids, size, queue = self.ids, len(data), RankQueue()
-        after = list(range(1, size + 2))
+        find, size, queue = self.ids.get, len(data), RankQueue()
+        push, pop = queue.push, queue.pop
+        after = list(range(1, size + 1))
         before = list(range(-1, size))
-        rank = [ids.get(data[i:i + 2], -1) for i in range(size - 1)] + [-1]
+        rank = [find(data[i:i + 2], -1) for i in range(size - 1)]
+        rank.append(-1)
         for place, found in enumerate(rank):
             if found >= 0:
-                queue.push(found, place)
+                push(found, place)
         while queue.groups:
-            lowest, place = queue.pop()
+            lowest, place = pop()
             if rank[place] != lowest:
                 continue
             gone = after[place]
-            rank[gone] = -1
             after[place] = end = after[gone]
+            before[end] = place
+            rank[gone] = rank[place] = -1
             if end < size:
-                before[end] = place
-            for left in (before[place], place):
-                if left < 0:
-                    continue
-                middle = after[left]
-                stop = after[middle] if middle < size else 0
-                joined = ids.get(data[left:stop], -1) if 0 < stop - left <= self.longest else -1
-                rank[left] = joined
+                rank[place] = joined = find(data[place:after[end]], -1)
+                if joined >= 0:
+                    push(joined, place)
+            if place:
+                left = before[place]
+                rank[left] = joined = find(data[left:end], -1)
                 if joined >= 0:
-                    queue.push(joined, left)
+                    push(joined, left)
         found, place = [], 0
         while place < size:
-            found.append(ids[data[place:after[place]]])
+            found.append(self.ids[data[place:after[place]]])
             place = after[place]
         return found
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, PRE_TOKEN.findall(part))) for part in stretches(text or ""))
+        return b"".join(b"".join(map(self.__getitem__, (PRE_TOKEN if HIGH.search(part) else PLAIN).findall(part)))
+                        for part in stretches(text or ""))
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
