@@ -1,21 +1,20 @@
 """Table maintenance: insert-ignore, upsert, slice and key replacement, tiering,
 retention, backups and mirrors.
 
-Parquet tables have no MERGE, so every change is written as a new version of the
-table (anti-join + union) into a fresh folder, or as a dynamic overwrite of the
-affected day partitions only.  A path that is being read is never overwritten in
-place, and a failed write never leaves a half-written table under the live name.
+Parquet tables have no MERGE, so changes are computed as joins and unions and written as new
+versions of the table, or of the partitions they touch (see ``stored_table``).
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.operators.select import By, first_per_key
+from clipstat.operators.stored_table import StoredTable
 from clipstat.session import move, new_table_dir, path_exists
 
 
@@ -90,33 +89,18 @@ def set_flags(target: DataFrame, key: str, flags: dict[str, tuple[DataFrame, obj
     return out.select(*target.columns)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite", max_records: int | None = None) -> None:
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    if max_records:
-        w = w.option("maxRecordsPerFile", max_records)
-    w.parquet(path)
-
-
 def replace_slice(spark: SparkSession, table_path: str, new_rows: DataFrame,
-                  slice_cols: Sequence[str] = ("year", "month", "day")) -> None:
+                  slice_cols: Sequence[str] = ("year", "month", "day")) -> DataFrame:
     """Replace the day partitions present in ``new_rows`` and leave every other slice
-    untouched (dynamic partition overwrite; rerunning gives the same table)."""
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (new_rows.write.mode("overwrite").partitionBy(*slice_cols).parquet(table_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    untouched (rerunning gives the same table)."""
+    return StoredTable(spark, table_path).replace_parts(new_rows, slice_cols)
 
 
 def materialize_partitioned(spark: SparkSession, df: DataFrame, name: str,
                             partition_by: Sequence[str]) -> str:
     """Write ``df`` as a fresh partitioned table under the shared folder; returns its path."""
     path = new_table_dir(spark, name)
-    write_table(df, path, partition_by)
+    put_table(df, path, partition_by)
     return path
 
 
@@ -127,22 +111,49 @@ def split_by_cut(df: DataFrame, date_col: Column, cut) -> tuple[DataFrame, DataF
     return df.where(older), df.where(~F.coalesce(older, F.lit(False)))
 
 
-def cold_tier(spark: SparkSession, hot: DataFrame, cold_path: str, hot_path: str,
-              date_col: Column, cut, row_id: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Move rows older than ``cut`` from hot to cold, idempotently.
+def cold_tier(spark: SparkSession, hot_path: str, cold_path: str, date_col: Column, cut: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Append the rows older than ``cut`` to the cold table, then take them out of the hot one.
 
-    The cold table is rewritten as (cold rows not yet present) ∪ (already present
-    rows), keyed by ``row_id``, so a rerun after a failure between the two writes
-    never inserts twice; then the hot table is rewritten without the moved rows.
+    Both tables note the move.  If a run stops between the two, the next one finds the move in the cold table
+    alone and first takes the rows that have arrived there out of the hot table.  Partitions of the hot table
+    with old rows only are dropped, not rewritten.  Returns (cold, hot).
     """
-    older, rest = split_by_cut(hot, date_col, cut)
-    if path_exists(spark, cold_path):
-        current = spark.read.parquet(cold_path)
-        add = older.join(current.select(*row_id).distinct(), _same(older, current, row_id), "left_anti")
-        new_cold = put_table(current.unionByName(add), cold_path)
-    else:
-        new_cold = put_table(older, cold_path)
-    return new_cold, put_table(rest, hot_path)
+    hot, cold = StoredTable(spark, hot_path), StoredTable(spark, cold_path)
+    moved, left = (v.steps.get("tier", "") if v else "" for v in (cold.version()[1], hot.version()[1]))
+    if moved > left:
+        rows = hot.read()
+        arrived = F.coalesce(date_col < F.lit(_dt.date.fromisoformat(moved.split()[1])), F.lit(False))
+        there = cold.read()
+        waiting = rows.where(arrived)
+        waiting = waiting.join(there, _same(waiting, there, rows.columns), "left_anti")
+        version = hot.version()[1]
+        hot.replace(rows.where(~arrived).unionByName(waiting), version.partition_by if version else (), ("tier", moved))
+    rows = hot.read()
+    older, _ = split_by_cut(rows, date_col, cut)
+    if cold.read() is not None and older.isEmpty():
+        return cold.read(), rows
+    version = hot.version()[1]
+    step = ("tier", f"{int(moved.split()[0] if moved else 0) + 1:010d} {cut}")
+    cold.append(older, version.partition_by if version else (), step)
+    _take_out(hot, date_col < F.lit(cut), step)
+    return cold.read(), hot.read()
+
+
+def _take_out(table: StoredTable, gone: Column, step: tuple[str, str]) -> None:
+    """Remove the rows that meet a condition, whole partitions without reading their other columns."""
+    rows, by = table.read(), table.version()[1].partition_by if table.version()[1] else []
+    gone = F.coalesce(gone, F.lit(False))
+    if by:  # a day's partition is old as a whole
+        parts = rows.groupBy(*by).agg(F.bool_and(gone).alias("all"), F.bool_or(gone).alias("any")).where("any").collect()
+        if all(r["all"] for r in parts):
+            table.drop_parts([part_name(r, by) for r in parts], step)
+            return
+    table.replace(rows.where(~gone), by, step)
+
+
+def part_name(values, by: Sequence[str]) -> str:
+    """Folder of the partition with these values."""
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if values[c] is None else values[c]}" for c in by)
 
 
 def _same(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> Column:
@@ -154,30 +165,24 @@ def _same(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def put_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``df`` the table at ``path``, which it may read from, and read it back.
+    """Make ``df`` the table at ``path``, which it may read from, and read it back."""
+    return StoredTable(df.sparkSession, path).replace(df, partition_by)
 
-    The new version is written beside the old one and takes its name when it is
-    complete.  The old version is moved to the shared folder, not deleted: a run
-    stopped between the two moves leaves both versions whole.
-    """
-    spark = df.sparkSession
-    fresh = f"{path.rstrip('/')}-{uuid.uuid4().hex[:12]}"
-    write_table(df, fresh, partition_by)
-    set_aside(spark, path)
-    move(spark, fresh, path)
-    return spark.read.parquet(path)
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that a job keeps at ``path``, or None before its first run."""
+    return StoredTable(spark, path).read()
 
 
 def set_aside(spark: SparkSession, path: str) -> None:
-    """Move a table or one of its partitions, if it exists, to the shared folder."""
+    """Move an export folder, if it exists, to the shared folder."""
     if path_exists(spark, path):
         move(spark, path, new_table_dir(spark, "replaced"))
 
 
 def drop_slices(spark: SparkSession, path: str, days: Sequence[tuple[int, int, int]]) -> None:
     """Take single (year, month, day) partitions out of a table; the others stay untouched."""
-    for year, month, day in days:
-        set_aside(spark, f"{path.rstrip('/')}/year={year}/month={month}/day={day}")
+    StoredTable(spark, path).drop_parts([f"year={y}/month={m}/day={d}" for y, m, d in days])
 
 
 def backup_copy(spark: SparkSession, source: DataFrame, backup_path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from clipstat.operators import maintain as mt
 from clipstat.operators.maintain import stage
 from clipstat.operators.select import asc, desc, first_per_key, top_n_per_group
 from clipstat.plans import params as P
-from clipstat.session import new_table_dir, path_exists
+from clipstat.session import new_table_dir
 from clipstat.sources.tables import (CHANNEL_INFO, CHANNEL_STATS, KEYWORD_STOP, PARTICLE, VIDEO_META,
                                      VIEW_SNAPSHOTS, WORD_LISTS, ordered_terms, read_table)
 from clipstat.plans.video_jobs import _latest_cluster_rows
@@ -49,7 +49,7 @@ def channel_average_views(spark: SparkSession, base: str, day=P.LOAD_DAY, table_
                    F.lit(d.year).alias("year"), F.lit(d.month).alias("month"), F.lit(d.day).alias("day")))
     table_path = table_path or new_table_dir(spark, "channel_history")
     mt.replace_slice(spark, table_path, out)
-    stored = _day(spark.read.parquet(table_path), d)
+    stored = _day(mt.read_stored(spark, table_path), d)
     return stored.select("channel_id", "channel_average_views", F.col("year").cast("int"),
                          F.col("month").cast("int"), F.col("day").cast("int"))
 
@@ -65,7 +65,8 @@ def channel_cluster_ranks(vm: DataFrame, top: int = 10) -> DataFrame:
 
 def _channels(spark: SparkSession, base: str, channel_path: str) -> DataFrame:
     """The maintained channel table, or the raw one before the first run."""
-    return spark.read.parquet(channel_path) if path_exists(spark, channel_path) else read_table(spark, base, CHANNEL_INFO)
+    stored = mt.read_stored(spark, channel_path)
+    return read_table(spark, base, CHANNEL_INFO) if stored is None else stored
 
 
 def channel_cluster_update(spark: SparkSession, base: str, map_path: str | None = None,
@@ -77,7 +78,7 @@ def channel_cluster_update(spark: SparkSession, base: str, map_path: str | None
     ranks = channel_cluster_ranks(vm).select(
         "channel_id", F.col("channel_cluster").cast("int"), F.col("prime_seq").cast("int"), "video_count")
     map_path = map_path or new_table_dir(spark, "channel_cluster_map")
-    current = spark.read.parquet(map_path) if path_exists(spark, map_path) else None
+    current = mt.read_stored(spark, map_path)
     stored = mt.put_table(ranks if current is None else mt.replace_keys(current, stage(ranks, "cluster_ranks"), "channel_id"),
                           map_path)
     channel_path = channel_path or new_table_dir(spark, "channel_info")

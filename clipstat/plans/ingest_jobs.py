@@ -12,6 +12,7 @@ from clipstat.functions import messages as msg
 from clipstat.functions.dates import as_date, midnight, slice_date
 from clipstat.functions.text import CONTROL_CLASS
 from clipstat.operators import maintain as mt
+from clipstat.operators.stored_table import StoredTable, upsert_parts
 from clipstat.operators.select import asc, desc, first_per_key
 from clipstat.plans import params as P
 from clipstat.session import list_files, new_table_dir
@@ -46,11 +47,11 @@ def history_layer_transfer(spark: SparkSession, base: str, day=P.LOAD_DAY, ld_pa
     svc_path = svc_path or new_table_dir(spark, "history_svc")
     audit_path = audit_path or new_table_dir(spark, "transfer_log")
     order = [asc("crawled_at"), asc("video_views")]
-    existing_ld = _existing(spark, ld_path)
+    existing_ld = mt.read_stored(spark, ld_path)
     existing_ld = existing_ld if existing_ld is None else _day_rows(existing_ld, day)
     mt.insert_ignore(existing_ld, raw, SNAPSHOT_KEY, order).write.mode("append").parquet(ld_path)
     ld_day = _day_rows(spark.read.parquet(ld_path), day)
-    existing_svc = _existing(spark, svc_path)
+    existing_svc = mt.read_stored(spark, svc_path)
     existing_svc = existing_svc if existing_svc is None else _day_rows(existing_svc, day)
     mt.insert_ignore(existing_svc, ld_day, SNAPSHOT_KEY, order).write.mode("append").parquet(svc_path)
     svc_day = _day_rows(spark.read.parquet(svc_path), day)
@@ -70,11 +71,6 @@ def history_layer_transfer(spark: SparkSession, base: str, day=P.LOAD_DAY, ld_pa
                                  "layer string, row_count long, counts_match boolean")
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    from clipstat.session import path_exists
-    return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
 def cold_tiering(spark: SparkSession, base: str, as_of=P.RUN_DAY, days: int = P.HOT_DAYS,
                  hot_path: str | None = None, cold_path: str | None = None) -> DataFrame:
     """Move view history older than ``days`` before ``as_of`` from hot to cold.
@@ -85,12 +81,12 @@ def cold_tiering(spark: SparkSession, base: str, as_of=P.RUN_DAY, days: int = P.
     cols = ["video_id", "video_views", "year", "month", "day", "crawled_at"]
     if hot_path is None:
         hot_path = new_table_dir(spark, "history_hot")
-        read_table(spark, base, VIEW_SNAPSHOTS).select(*cols).write.parquet(hot_path)
+        by = ["year", "month", "day"]
+        mt.put_table(read_table(spark, base, VIEW_SNAPSHOTS).select(*cols).repartition(*by), hot_path, by)
     cold_path = cold_path or new_table_dir(spark, "history_cold")
     cut = as_date(as_of) - _dt.timedelta(days=days)
-    hot = spark.read.parquet(hot_path)
     sd = slice_date(F.col("year"), F.col("month"), F.col("day"))
-    cold, hot_after = mt.cold_tier(spark, hot, cold_path, hot_path, sd, cut, cols)
+    cold, hot_after = mt.cold_tier(spark, hot_path, cold_path, sd, cut)
     return (cold.select(*cols, F.lit("cold").alias("tier"))
             .unionByName(hot_after.select(*cols, F.lit("hot").alias("tier"))))
 
@@ -106,14 +102,14 @@ def retention_purge(spark: SparkSession, base: str, as_of=P.RUN_DAY, keep_days:
     cut = as_date(as_of) - _dt.timedelta(days=keep_days)
     sd = slice_date(F.col("year"), F.col("month"), F.col("day"))
     table_path = table_path or new_table_dir(spark, "video_meta_retained")
-    stored = _existing(spark, table_path)
+    stored = mt.read_stored(spark, table_path)
     if stored is None:
         _, kept = mt.split_by_cut(read_table(spark, base, VIDEO_META), sd, cut)
         mt.put_table(kept, table_path, ["year", "month", "day"])
     else:
         expired = stored.select("year", "month", "day").distinct().where(sd < F.lit(cut)).collect()
         mt.drop_slices(spark, table_path, [tuple(r) for r in expired])
-    stored = spark.read.parquet(table_path)
+    stored = mt.read_stored(spark, table_path)
     return (stored.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
             .select(slice_date(F.col("year"), F.col("month"), F.col("day")).alias("slice_date"), "rows")
             .groupBy("slice_date").agg(F.sum("rows").cast("long").alias("rows")))
@@ -154,8 +150,7 @@ def mirror_daily_window(spark: SparkSession, base: str, as_of=P.RUN_DAY, days_ba
     cols = ["channel_id", "channel_subscribers", "channel_total_views", "channel_total_videos", "year", "month", "day"]
     text = mt.as_text_columns(picked.select(*cols), CONTROL_CLASS)
     mirror_path = mirror_path or new_table_dir(spark, "channel_history_mirror")
-    current = _existing(spark, mirror_path)
-    out = mt.put_table(mt.upsert(current, text, key) if current is not None else text, mirror_path)
+    out = upsert_parts(StoredTable(spark, mirror_path), text, key, by=key[1:])
     audit_path = audit_path or new_table_dir(spark, "mirror_log")
     copied = out.join(text.select(*key), key, "left_semi")
     source_n, target_n = picked.count(), copied.count()
@@ -224,7 +219,7 @@ def crawl_flag_update(spark: SparkSession, base: str, table_path: str | None = N
     """Crawl flags updated from crawl results: fetched videos need no crawl, videos
     reported gone become bad.  The request table is rewritten as a new version."""
     table_path = table_path or new_table_dir(spark, "crawl_requests")
-    req = _existing(spark, table_path)
+    req = mt.read_stored(spark, table_path)
     req = read_table(spark, base, CRAWL_REQUESTS) if req is None else req
     res = msg.results(read_table(spark, base, CRAWL_RESPONSES))
     vid = F.col("m.data.video_id").alias("video_id")
@@ -243,10 +238,9 @@ def channel_list_refresh(spark: SparkSession, base: str, day=P.LOAD_DAY, list_pa
     d = as_date(day)
     rows = info.select("channel_id", F.col("channel_link").alias("channel_url"), "channel_name", "crawled_date")
     list_path = list_path or new_table_dir(spark, "channel_list")
-    existing = _existing(spark, list_path)
+    existing = mt.read_stored(spark, list_path)
     add = mt.insert_ignore(existing, rows, ["channel_id"], [asc("crawled_date"), asc("channel_name")])
-    add.write.mode("append").parquet(list_path)
-    stored = spark.read.parquet(list_path) \
+    stored = StoredTable(spark, list_path).append(add) \
         .withColumn("is_new", F.coalesce(F.to_date("crawled_date") == F.lit(d), F.lit(False)))
     crawl_path = crawl_path or new_table_dir(spark, "new_channels")
     mt.put_table(stored.where(F.col("is_new")).select("channel_id", "channel_url"), crawl_path)

@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from clipstat.functions.dates import as_date
 from clipstat.operators import maintain as mt
+from clipstat.operators.stored_table import StoredTable, upsert_parts
 from clipstat.plans import params as P
-from clipstat.session import new_table_dir, path_exists
+from clipstat.session import new_table_dir
 from clipstat.sources.tables import CHANNEL_INFO, INVALID_VIDEOS, VIDEO_META, VIEW_SNAPSHOTS, read_table, slice_in
 
 # Characters that the mirror store does not take; tabs and line ends stay.
@@ -83,8 +84,7 @@ def mirror_all_tables(spark: SparkSession, base: str, as_of=P.RUN_DAY, mirror: s
         source = read_table(spark, base, table.name).where(table.rows(as_date(as_of)))
         new = mt.stage(mirror_rows(source, table), f"mirror_{table.name}")
         path = f"{mirror.rstrip('/')}/{table.name}"
-        stored = mt.upsert(spark.read.parquet(path), new, table.key) if path_exists(spark, path) else new
-        stored = mt.put_table(stored, path)
+        stored = upsert_parts(StoredTable(spark, path), new, table.key, by=[k for k in table.key if k in ("year", "month", "day")])
         source_n = new.count()
         target_n = stored.join(new.select(*table.key), list(table.key), "left_semi").count()
         audit.append((_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), table.name, path, target_n,

@@ -101,3 +101,36 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
         if st.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
             out.append((name, int(st.getLen())))
     return sorted(out)
+
+
+def subfolders(spark: SparkSession, path: str, levels: int) -> list[str]:
+    """Folders ``levels`` below a folder, or the deepest there are, as relative paths without hidden ones."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def below(folder, name: str, left: int) -> list[str]:
+        inner = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and s.getPath().getName()[0] not in "_."] \
+            if left else []
+        return [found for f in inner for found in below(f, f"{name}/{f.getName()}".lstrip("/"), left - 1)] or [name] * bool(name)
+    return sorted(below(root, "", levels)) if fs.exists(root) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that is there either whole or not at all; fails if the name is taken."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex[:12]}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise OSError(f"{path} exists already")

@@ -6,6 +6,7 @@ import re
 import duckdb
 import pytest
 
+from clipstat.operators.stored_table import StoredTable
 from clipstat.plans import growth_jobs, mirror_jobs, reference_sql as R
 from tests.oracle import assert_same
 
@@ -61,3 +62,12 @@ def test_mirror_holds_the_latest_row_of_every_key(spark, request, tmp_path, fold
         assert sorted((r.table_name, tuple(r.cells)) for r in out.collect()) == sorted(want)
     log = spark.read.parquet(str(tmp_path / "log"))
     assert log.count() == 8 and log.where("NOT counts_match").count() == 0
+
+
+def test_a_daily_mirror_run_leaves_other_days_alone(spark, sf_small, tmp_path):
+    run = lambda day: mirror_jobs.mirror_all_tables(spark, sf_small, day, str(tmp_path / "mirror"), str(tmp_path / "log"))
+    parts = lambda: StoredTable(spark, str(tmp_path / "mirror" / "view_snapshots")).version()[1].parts
+    run(dt.date(2026, 10, 20))
+    first = parts()
+    assert run(dt.date(2026, 10, 30)).where("table_name = 'view_snapshots'").count() > 0
+    assert len(first) == 3 and {p: f for p, f in parts().items() if p in first} == first

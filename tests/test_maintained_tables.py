@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from clipstat.functions.text import remove_mail_url_punct
-from clipstat.operators.maintain import cold_tier, put_table
+from clipstat.operators.maintain import cold_tier, put_table, read_stored
 from clipstat.operators.select import asc, global_position
 from clipstat.plans import channel_jobs, classify_jobs, ingest_jobs, message_jobs
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def test_positions_are_exact_at_any_size(spark, n, files):
 def test_a_table_can_be_replaced_by_what_was_read_from_it(spark, tmp_path):
     path = str(tmp_path / "t")
     put_table(spark.range(5), path)
-    assert put_table(spark.read.parquet(path).where("id > 2"), path).count() == 2
+    assert put_table(read_stored(spark, path).where("id > 2"), path).count() == 2
 
 
 def test_tiers_are_the_same_after_a_second_run(spark, tmp_path):
@@ -36,8 +36,8 @@ def test_tiers_are_the_same_after_a_second_run(spark, tmp_path):
     hot, cold = str(tmp_path / "hot"), str(tmp_path / "cold")
     put_table(table, hot)
     for cut, counts in ((dt.date(2026, 2, 1), (2, 2)), (dt.date(2026, 2, 1), (2, 2)), (dt.date(2026, 4, 1), (3, 1))):
-        cold_tier(spark, spark.read.parquet(hot), cold, hot, F.col("at"), cut, ["id", "name", "at"])
-        assert (spark.read.parquet(cold).count(), spark.read.parquet(hot).count()) == counts
+        cold_tier(spark, hot, cold, F.col("at"), cut)
+        assert (read_stored(spark, cold).count(), read_stored(spark, hot).count()) == counts
 
 
 @pytest.mark.parametrize("job, names", [
