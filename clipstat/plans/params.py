@@ -29,6 +29,9 @@ RELATED_TOP = 10
 RELATED_MIN_USES = 5
 VIEW_WEIGHT = 0.45
 EMBEDDING_WEIGHT = 0.55
+# Weights when the stored score files of earlier runs are merged.
+STORED_VIEW_WEIGHT = 0.55
+STORED_EMBEDDING_WEIGHT = 0.45
 
 # Growth reports.
 SERIES_START = _dt.date(2026, 10, 1)
