@@ -71,7 +71,7 @@ def remove_mail_url_punct(col: Column) -> Column:
     """Text with e-mail addresses and URLs removed and punctuation turned to blanks."""
     s = F.regexp_replace(col, EMAIL_PATTERN, "")
     s = F.regexp_replace(s, URL_PATTERN, " ")
-    return F.regexp_replace(s, r"(?U)[^\w\s]", " ")
+    return F.regexp_replace(s, r"\p{P}", " ")
 
 
 def has_hangul(col: Column) -> Column:

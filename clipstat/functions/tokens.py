@@ -19,9 +19,10 @@ from clipstat.functions.text import HANGUL, blank_tokens, hashtags
 
 ENTITY_TYPE = "array<struct<token:string,label:string,score:double>>"
 
-_QUOTED = r"'([^'\\]*)'"
+# Python writes a text in double quotes if it holds a single one.
+_QUOTED = r"""(?:'[^'\\]*'|"[^"\\]*")"""
 _NUMBER = r"(-?[0-9]+(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?)"
-_ENTRY = r"[\(\[]\s*" + _QUOTED + r"\s*,\s*" + _QUOTED + r"\s*,\s*" + _NUMBER + r"\s*,?\s*[\)\]]"
+_ENTRY = r"[\(\[]\s*(" + _QUOTED + r")\s*,\s*(" + _QUOTED + r")\s*,\s*" + _NUMBER + r"\s*,?\s*[\)\]]"
 _LITERAL_LIST = r"^\s*\[\s*(?:" + _ENTRY + r"(?:\s*,\s*" + _ENTRY + r")*\s*,?)?\s*\]\s*$"
 
 
@@ -37,8 +38,9 @@ def decode_entities(col: Column) -> Column:
     toks = F.regexp_extract_all(col, F.lit(_ENTRY), 1)
     labs = F.regexp_extract_all(col, F.lit(_ENTRY), 2)
     scores = F.regexp_extract_all(col, F.lit(_ENTRY), 3)
+    bare = lambda quoted: F.substring(quoted, F.lit(2), F.length(quoted) - 2)
     from_literal = F.transform(
-        toks, lambda t, i: _entity(t, F.get(labs, i), F.get(scores, i)))
+        toks, lambda t, i: _entity(bare(t), bare(F.get(labs, i)), F.get(scores, i)))
     return (F.when(as_json.isNotNull(), from_json)
             .when(col.rlike(_LITERAL_LIST), from_literal)
             .otherwise(F.lit(None).cast(ENTITY_TYPE)))

@@ -98,9 +98,10 @@ def mega_channels(channel_stats: DataFrame, year: int, month: int,
 
 
 def keyword_metrics(pairs: DataFrame, gains: DataFrame, category_rows: DataFrame,
-                    video_channel: DataFrame, megas: DataFrame) -> DataFrame:
+                    video_channel: DataFrame, megas: DataFrame, measured_only: bool = False) -> DataFrame:
     """Per keyword over its distinct videos: summed gain, video count, competitiveness,
-    dominant category and number of mega channels.
+    dominant category and number of mega channels.  Videos without a gain count with 0 views,
+    or not at all if ``measured_only``.
 
     pairs          distinct (keyword, video_id)
     gains          (video_id, gain)
@@ -108,11 +109,11 @@ def keyword_metrics(pairs: DataFrame, gains: DataFrame, category_rows: DataFrame
     video_channel  (video_id, channel_id)
     megas          (channel_id) of mega channels
     """
-    pv = pairs.join(gains.select("video_id", "gain"), "video_id")
+    pv = pairs.join(gains.select("video_id", "gain"), "video_id", "inner" if measured_only else "left")
     chan = video_channel.join(megas.withColumn("is_mega", F.lit(True)), "channel_id", "left")
     pv = pv.join(chan.select("video_id", "channel_id", "is_mega"), "video_id", "left")
     agg = pv.groupBy("keyword").agg(
-        F.sum("gain").alias("weekly_views"),
+        F.sum(F.coalesce("gain", F.lit(0))).alias("weekly_views"),
         F.count(F.lit(1)).alias("video_count"),
         F.countDistinct(F.when(F.col("is_mega"), F.col("channel_id"))).cast("int").alias("mega_channel"))
     # Category: rows pre-counted per video, then summed per keyword (no row blow-up).

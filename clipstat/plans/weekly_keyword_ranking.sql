@@ -66,9 +66,9 @@ WITH vm AS (
     FROM pairs p JOIN video_meta v ON p.video_id = v.video_id
     WHERE v.video_category IS NOT NULL GROUP BY 1, 2) WHERE rn = 1
 ), metrics AS (
-  SELECT p.keyword, sum(g.gain) AS weekly_views, count(*) AS video_count,
+  SELECT p.keyword, sum(coalesce(g.gain, 0)) AS weekly_views, count(*) AS video_count,
          count(DISTINCT CASE WHEN m.channel_id IS NOT NULL THEN c.channel_id END) AS mega_channel
-  FROM pairs p JOIN gains g ON p.video_id = g.video_id
+  FROM pairs p LEFT JOIN gains g ON p.video_id = g.video_id
   LEFT JOIN chan c ON p.video_id = c.video_id
   LEFT JOIN megas m ON c.channel_id = m.channel_id
   GROUP BY p.keyword

@@ -116,3 +116,17 @@ def test_bigrams_and_jaccard(spark):
     assert rows[1][0] == [] and rows[1][1] == ["ab"]
     j = spark.createDataFrame([(["A", "B"], ["B", "C"]), ([], [])], "a array<string>, b array<string>")
     assert [r[0] for r in j.select(tx.jaccard(F.col("a"), F.col("b"))).collect()] == [1 / 3, 0.0]
+
+
+def test_emoji_are_no_punctuation(spark):
+    texts = [("가나 👍",), ("가_나!",), ("👍",), ("ab 👍",), (None,)]
+    found = spark.createDataFrame(texts, "t string").select(
+        tx.has_hangul(F.col("t")), tx.latin_only(F.col("t")), tx.hangul_only(F.col("t"))).collect()
+    assert [tuple(r) for r in found] == [(True, False, False), (True, False, True), (False, False, False), (False, True, False),
+                                         (False, False, False)]
+
+
+def test_literal_lists_with_both_quotes(spark):
+    row = [("it's", "A", 0.5), ('say "x"', "B'", 1.0), ("plain", "C", 2.0)]
+    found = spark.createDataFrame([(repr(row),)], "t string").select(tk.decode_entities(F.col("t")).alias("e")).first()["e"]
+    assert [tuple(e) for e in found] == row
