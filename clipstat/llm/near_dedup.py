@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.llm.batches import short_batches
@@ -136,6 +136,12 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     return joined.where(linked("a", "text_a", "text_b", "sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b")
 
 
+def _row_key(row_id: Column | str, digest: Column | str) -> Column:
+    """Id and text digest of a row as one value that is equal also where the id is null."""
+    row_id, digest = (F.col(c) if isinstance(c, str) else c for c in (row_id, digest))
+    return F.struct(row_id.isNull().alias("absent"), row_id.alias("id"), digest.alias("digest")).alias("key")
+
+
 def _groups(docs: DataFrame, sketches: DataFrame, sets: DataFrame, id_col: str, text_col: str,
             size: int, percent: int) -> DataFrame:
     """Components (``node``, ``root``) of the distinct sets."""
@@ -147,11 +153,10 @@ def _groups(docs: DataFrame, sketches: DataFrame, sets: DataFrame, id_col: str,
     members = stage(bands.join(shared.select("bucket"), "bucket"), "band_members")
 
     wanted = sketches.join(members.select(F.col("node").alias("row")).distinct(), "row") \
-        .select(F.col("row").alias("node"), "id", "digest", "n", "sketch")
-    source = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("_digest"))
-    texts = stage(source.join(wanted, source["_digest"].eqNullSafe(wanted["digest"])
-                              & source["_id"].eqNullSafe(wanted["id"])).select("node", "n", "sketch", "text"),
-                  "candidate_texts")
+        .select(_row_key("id", "digest"), F.col("row").alias("node"), "n", "sketch")
+    source = docs.select(_row_key(id_col, F.xxhash64(text_col)), F.col(text_col).alias("text"))
+    # Rows that repeat an id with its text are one set: one text is enough.
+    texts = stage(source.join(wanted, "key").dropDuplicates(["key"]).select("node", "n", "sketch", "text"), "candidate_texts")
 
     leaders = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("first"))
     pairs = members.join(leaders, "bucket").select(
@@ -228,7 +233,9 @@ def _rest_links(rest: DataFrame, texts: DataFrame, size: int, percent: int) -> D
                 out.append((node[i], node[inner][linked & (root[inner] == group)][0]))
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    return one.unionByName(other).groupBy("area", "column", "line").applyInPandas(compare, "a long, b long")
+    # Dealt anew, as rows that lie by area would all be compared in one task.
+    return (one.unionByName(other).repartition("area", "column", "line").groupBy("area", "column", "line")
+            .applyInPandas(compare, "a long, b long"))
 
 
 def _marked(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
@@ -260,10 +267,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                      percent: int = 80) -> DataFrame:
-    """The input rows with one row left of each group of near copies.  Texts without words stay."""
+    """The input rows with one row left of each group of near copies.  Texts without words stay, repeated rows
+    included."""
     kept = _marked(docs, id_col, text_col, shingle_words, percent).where("kept").select(
-        F.col("id").alias("_kept_id"), F.col("digest").alias("_kept_digest")).distinct()
-    rows = docs.withColumn("_digest", F.xxhash64(text_col))
-    rows = rows.join(kept, rows["_digest"].eqNullSafe(kept["_kept_digest"])
-                     & rows[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return rows.dropDuplicates([id_col, "_digest"]).select(*docs.columns)
+        _row_key("id", "digest"), (F.col("n") == 0).alias("wordless")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), _row_key(id_col, F.xxhash64(text_col))).join(kept, "key")
+    return (rows.withColumn("own", F.when(F.col("wordless"), F.monotonically_increasing_id()))
+            .dropDuplicates(["key", "own"]).select("row.*"))

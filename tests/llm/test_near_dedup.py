@@ -64,6 +64,29 @@ def test_drop_keeps_columns_and_one_row(spark):
     assert drop_near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeated_wordless_rows_stay(spark):
+    rows = [(1, None, "1", "k", "r"), (1, None, "1", "k", "r"), (2, " ", "1", "k", "r"), (2, " ", "1", "k", "r"),
+            (3, "a b", None, None, None), (3, "a b", None, None, None)]
+    out = drop_near_copies(spark.createDataFrame(rows, SCHEMA))
+    assert sorted([tuple(r) for r in out.collect()], key=str) == sorted(rows[:5], key=str)
+
+
+def test_repeated_rows_give_one_link(spark, monkeypatch):
+    """Two similar texts, each stored 300 times under its own id."""
+    words = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i % 2, words + " end" * (i % 2)) for i in range(600)], "doc_id long, text string")
+    links, stage = [], near_dedup.stage
+
+    def counted(df, name):
+        stored = stage(df, name)
+        if name == "leader_links":
+            links.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_dedup, "stage", counted)
+    assert {r["component_id"] for r in near_copy_groups(docs).collect()} == {0} and links == [1]
+
+
 def test_sketches_merge_and_estimate():
     r = np.random.default_rng(5)
     pool = np.unique(r.integers(0, 1 << 63, 3000).astype(np.uint64))
