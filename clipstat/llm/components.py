@@ -12,6 +12,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """True if every larger node hangs on one smaller node, which hangs on none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.agg(F.count_if((F.col("up") + F.col("down")) > 1)).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (smallest node reachable) for every node that has a link.
 
@@ -21,13 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state
+    while not _all_stars(edges):
         ways = _both_ways(edges)
         least = ways.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         up = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -35,3 +37,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = up.join(lowest, "a")
         edges = stage(down.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             lowest.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -168,7 +168,9 @@ def _groups(docs: DataFrame, sketches: DataFrame, sets: DataFrame, id_col: str,
 
     rest = _unsettled(members, roots)
     more = stage(_rest_links(rest, texts, size, percent), "other_links")
-    return connected_components(links.unionByName(more)) if more.head(1) else roots
+    if not more.head(1):
+        return roots
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
