@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from clipstat.operators.maintain import read_stored
 from clipstat.streaming.crawl_topic import history_stream_load
 
 
@@ -28,4 +29,4 @@ def test_first_arrival_wins_and_a_restart_adds_only_new_rows(spark, tmp_path):
     send((1, 1, result("a", 9), at(5)), (1, 2, result("c", 7), at(5)))
     assert load() == [("a", 4, 3), ("c", 7, 3)]
     assert [r.value for r in spark.read.parquet(paths["quarantine"]).collect()] == ["{broken"]
-    assert sorted(r.partition for r in spark.read.parquet(paths["report_path"]).collect()) == list(range(1, 9))
+    assert sorted(r.partition for r in read_stored(spark, paths["report_path"]).collect()) == list(range(1, 9))
