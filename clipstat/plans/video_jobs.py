@@ -267,7 +267,7 @@ def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.3
 
 def approx_embedding_neighbours(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Approximate top-``k`` cosine neighbours of every video's text vector (latest row,
-    ties smallest title), by hashed sorted windows (see ``operators.neighbours``)."""
+    ties smallest title), by cells of near vectors (see ``operators.neighbours``)."""
     from clipstat.operators.neighbours import approx_top_k, unit_vectors
 
     latest = latest_video_rows(read_table(spark, base, VIDEO_META), "video_title", ["video_id", "text_vec"])

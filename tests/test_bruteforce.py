@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -114,6 +115,56 @@ def test_approx_top_k_small_input_is_exact(spark):
     assert got_rows == sorted((i, j, round(c, 9), p) for i, j, c, p in want)
 
 
+def _random_items(spark, n, copies=0):
+    """(ids, unit vectors, (id, v) frame) of random directions; the last ``copies`` are one vector."""
+    m = np.random.default_rng(5).normal(size=(n, 16))
+    m[n - copies:] = m[0]
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    ids = [f"i{i:05d}" for i in range(n)]
+    return ids, m, spark.createDataFrame(list(zip(ids, m.tolist())), "id string, v array<double>")
+
+
+def test_approx_top_k_takes_the_smallest_ids_of_many_copies(spark):
+    from clipstat.operators.neighbours import approx_top_k
+    ids, m, items = _random_items(spark, 900, copies=500)
+    got = {}
+    for r in approx_top_k(items, 16, k=10).orderBy("position").collect():
+        got.setdefault(r.id, []).append(r.nb)
+    sims = np.round(m @ m.T, 9)
+    np.fill_diagonal(sims, -9.0)
+    assert got == {v: [ids[j] for j in np.argsort(-sims[i], kind="stable")[:10]] for i, v in enumerate(ids)}
+
+
+def test_approx_top_k_recall_over_several_cells(spark):
+    from clipstat.operators.neighbours import approx_top_k
+    ids, m, items = _random_items(spark, 8000)
+    got = approx_top_k(items, 16, k=10).toPandas()
+    assert len(got) == 80000 and not got.duplicated(["id", "nb"]).any() and (got.id != got.nb).all()
+    i, j = got.id.str[1:].astype(int).to_numpy(), got.nb.str[1:].astype(int).to_numpy()
+    assert np.allclose(np.sum(m[i] * m[j], axis=1), got.cosine, atol=1e-12)
+    sims = m @ m.T
+    np.fill_diagonal(sims, -9.0)
+    tenth = np.partition(sims, -10, axis=1)[:, -10]
+    assert np.mean(got.cosine >= tenth[i] - 1e-9) >= 0.9
+
+
+def test_approx_top_k_moves_a_bounded_multiple_of_its_input(spark):
+    from clipstat.operators.neighbours import approx_top_k
+    from clipstat.session import shared_dir
+    _, m, items = _random_items(spark, 6000)
+    places = [*spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+              .localDirsString(), shared_dir(spark).removeprefix("file:")]
+
+    def files():
+        return {f: f.stat().st_size for p in places for f in Path(p).rglob("*")
+                if f.is_file() and (f.suffix == ".parquet" or f.name.startswith("shuffle_"))}
+
+    before = files()
+    assert approx_top_k(items, 16, k=10).count() == 60000
+    moved = sum(size for f, size in files().items() if f not in before)
+    assert 0 < moved < 30 * m.nbytes
+
+
 def test_embedding_neighbours_chunked_broadcast_is_exact(spark, sf_mid, monkeypatch):
     from clipstat.plans import params
     vecs = related_jobs.train_word_vectors(spark, sf_mid)
